@@ -7,15 +7,23 @@ registered as views under their table names (``rides``, ``station_feed``,
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
+_INCLUDE = re.compile(r"\{cte:(\w+)\}")
+
+
 def reference_sql(job: str) -> str | None:
+    """The SQL of ``job``, with shared CTE fragments (``{cte:NAME}``) filled in."""
     path = _SQL_DIR / f"{job}.sql"
-    return path.read_text() if path.exists() else None
+    if not path.exists():
+        return None
+    return _INCLUDE.sub(lambda m: (_SQL_DIR / f"{m.group(1)}.sql").read_text().strip(),
+                        path.read_text())
 
 
 def jobs_with_reference_sql() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))

@@ -55,7 +55,16 @@ def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
+    cur = con.execute(sql)
+    return DuckResult(cur.fetchall(), [d[0] for d in cur.description])
+
+
+class DuckResult(list):
+    """Rows of a DuckDB query that also remember their column names."""
+
+    def __init__(self, rows, columns):
+        super().__init__(rows)
+        self.columns = columns
 
 
 def _norm(v):
@@ -87,6 +96,7 @@ def normalized(rows) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, expected_rows, columns=None):
+    columns = columns or getattr(expected_rows, "columns", None)
     df = spark_df.select(*columns) if columns else spark_df
     got = normalized(df.collect())
     want = normalized(expected_rows)
