@@ -14,6 +14,7 @@ _SQL_DIR = Path(__file__).with_name("sql")
 
 
 _INCLUDE = re.compile(r"\{cte:(\w+)\}")
+_SAME_AS = re.compile(r"^-- same rows as (\w+)\s*$", re.MULTILINE)
 
 
 def reference_sql(job: str) -> str | None:
@@ -21,6 +22,9 @@ def reference_sql(job: str) -> str | None:
     path = _SQL_DIR / f"{job}.sql"
     if not path.exists():
         return None
+    same = _SAME_AS.search(path.read_text())
+    if same:
+        return reference_sql(same.group(1))
     return _INCLUDE.sub(lambda m: (_SQL_DIR / f"{m.group(1)}.sql").read_text().strip(),
                         path.read_text())
 

@@ -1,5 +1,5 @@
--- One row per ride id, from the archive with the latest month.
-SELECT ride_id, rideable_type, started_at, ended_at, start_station_id, end_station_id, member_casual, archive
+-- One row per ride id, from the archive with the latest month; all rides columns.
+SELECT * EXCLUDE (rn)
 FROM (SELECT *, row_number() OVER (PARTITION BY ride_id
                  ORDER BY CAST(regexp_extract(archive, '^(RV-)?(\d{6})-', 2) AS INTEGER) DESC) AS rn
       FROM rides)

@@ -1,5 +1,6 @@
--- Current and old-layout trips stacked by column name.
-SELECT ride_id, started_at, start_station_id, CAST(NULL AS TIMESTAMP) AS starttime,
-       CAST(NULL AS INTEGER) AS gender, archive FROM rides
-UNION ALL
-SELECT NULL, NULL, CAST(start_station_id AS VARCHAR), starttime, gender, archive FROM rides_legacy
+-- Current and old-layout trips stacked by column name, old station ids as text.
+SELECT * FROM rides
+UNION ALL BY NAME
+SELECT * REPLACE (CAST(start_station_id AS VARCHAR) AS start_station_id,
+                  CAST(end_station_id AS VARCHAR) AS end_station_id)
+FROM rides_legacy

@@ -22,3 +22,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small dimension table once and cut its lineage.
+
+    The rows go to the session's checkpoint folder (shared storage on a
+    cluster), so later counts, broadcasts and joins read them instead of
+    recomputing the plan, and a lost executor does not lose them.
+    """
+    from spokewise.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

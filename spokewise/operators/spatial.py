@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import bounded_broadcast
+from spokewise.operators.joins import bounded_broadcast, materialize
 
 DEFAULT_BAND = 2.0 ** -8  # degrees; a power of two keeps floor(lat / band) exact
 EXACT = "decimal(20,11)"
@@ -91,12 +91,14 @@ def spatial_join(stations: DataFrame, zones: DataFrame, band: float = DEFAULT_BA
     """
     st = stations.select(*STATION_ATTRS).distinct()
     points = st.select(*STATION_ATTRS, F.col("lon").alias("x"), F.col("lat").alias("y"))
-    matches = point_zone_matches(points, zone_edges(zones, band), STATION_ATTRS, band)
+    edges = materialize(zone_edges(zones, band))
+    matches = point_zone_matches(points, edges, STATION_ATTRS, band)
     names = bounded_broadcast(zones.select(*ZONE_ATTRS).distinct())
     located = matches.join(names, "ntacode", "inner").select(
         *[F.col(c).alias(f"_m_{c}") for c in STATION_ATTRS], *ZONE_ATTRS)
     # Null-safe key equality: a station without coordinates still keeps its row.
     cond = [st[c].eqNullSafe(located[f"_m_{c}"]) for c in STATION_ATTRS]
     joined = st.join(located, cond, "left")
-    return joined.select("station_id", "short_name", "name", "boroname", "ntaname",
-                         "ntacode", "lon", "lat")
+    out = joined.select("station_id", "short_name", "name", "boroname", "ntaname",
+                        "ntacode", "lon", "lat")
+    return materialize(out)
