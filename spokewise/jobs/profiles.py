@@ -64,3 +64,17 @@ def hourly_profile_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched = ts.matched_trips(trips, current_keys(tables), extra=["system"])
     prof = ts.hourly_profile(matched, key=["system", "short_name"])
     return prof.select("system", "short_name", "start_hour", "counts")
+
+
+def incremental_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly profile built by merging one archive month at a time, oldest first."""
+    from spokewise.plans.incremental import HourlyProfileState, archive_months
+    from spokewise.session import run_folder
+    tables = TableSet(spark, tables_dir)
+    keys = current_keys(tables)
+    folder = run_folder(spark, "incremental_hourly_profile")
+    state = HourlyProfileState(spark, folder)
+    rides = tables.rides()
+    for month in archive_months(rides):
+        state.merge_month(rides, keys, month)
+    return state.publish(f"{folder}/summary_hourly")

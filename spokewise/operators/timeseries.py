@@ -49,18 +49,26 @@ def hourly_series(matched: DataFrame, key: str = "short_name",
             .select(key, "bucket", F.coalesce("n", F.lit(0)).cast("bigint").alias("counts")))
 
 
-def _slot_profile(matched: DataFrame, key: list[str], slot: Column, period: int,
-                  count_col: str | None) -> DataFrame:
-    """Per key: one row per slot occurring in its series, with summed counts."""
+def slot_counts(matched: DataFrame, key: list[str], slot: Column,
+                count_col: str | None = None) -> DataFrame:
+    """``key, slot, n, lo, hi``: trips per key and slot with first and last time.
+
+    These partial results add up: counts sum, ``lo`` takes the minimum and
+    ``hi`` the maximum, so they can be kept per month and merged later.
+    """
     counted = F.count(count_col) if count_col else F.count(F.lit(1))
-    per_slot = (matched.groupBy(*key, slot.alias("slot"))
-                .agg(counted.alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")))
+    return (matched.groupBy(*key, slot.alias("slot"))
+            .agg(counted.alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")))
+
+
+def expand_slots(per_slot: DataFrame, key: list[str], period: int) -> DataFrame:
+    """One row per slot occurring in each key's series, with summed counts."""
     per_key = (per_slot.groupBy(*key)
                .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
                     F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("by_slot")))
     lo, hi = hour_bucket("lo"), hour_bucket("hi")
     length = hours_between(lo, hi) + 1
-    first = F.when(F.lit(period) == HOURS_PER_WEEK, week_slot(lo)).otherwise(F.hour(lo))
+    first = week_slot(lo) if period == HOURS_PER_WEEK else F.hour(lo)
     slots = F.transform(F.sequence(F.lit(0), F.least(length, F.lit(period)) - 1),
                         lambda i: (first + i) % period)
     return (per_key.select(*key, "by_slot", F.explode(slots).alias("slot"))
@@ -69,6 +77,17 @@ def _slot_profile(matched: DataFrame, key: list[str], slot: Column, period: int,
                     .cast("bigint").alias("counts")))
 
 
+def merge_slot_counts(parts: DataFrame, key: list[str]) -> DataFrame:
+    """Add up partial slot counts (for example one set per archive month)."""
+    return (parts.groupBy(*key, "slot")
+            .agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+
+
+def _slot_profile(matched: DataFrame, key: list[str], slot: Column, period: int,
+                  count_col: str | None) -> DataFrame:
+    return expand_slots(slot_counts(matched, key, slot, count_col), key, period)
+
+
 def hourly_profile(matched: DataFrame, hour_col: str = "start_hour",
                    count_col: str | None = None, key: list[str] | None = None) -> DataFrame:
     """``short_name, {hour_col}, counts``: the series folded by hour of day.

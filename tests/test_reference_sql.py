@@ -28,16 +28,17 @@ ALREADY_COVERED = {"hourly_series", "hourly_profile", "hourly_profile_stop",
                    "weekday_hour_profile", "hourly_mean", "hourly_profile_by_system"}
 
 
-# Rows tied on the archive month may be any one of them.
-TIES_OPEN = {("dedupe_trips", "odd")}
+# Where the odd tables break a promise the SQL relies on, the choice among
+# tied rows is open: a ride id repeated within one month with other values,
+# a station listed twice in one snapshot with other attributes.
+TIES_OPEN = {("dedupe_trips", "odd"), ("station_history", "odd")}
 
 
 @pytest.mark.parametrize("job", [j for j in jobs_with_reference_sql() if j not in ALREADY_COVERED])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, job, scale):
     if (job, scale) in TIES_OPEN:
-        pytest.skip("the odd tables repeat a ride id within one month with other values; "
-                    "test_dedupe_laws covers it")
+        pytest.skip("tied rows are open on the odd tables; brute-force tests cover them")
     tables_dir = request.getfixturevalue(scale)
     got = job_function(job)(spark, tables_dir)
     want = duck_rows(tables_dir, reference_sql(job))
