@@ -58,8 +58,9 @@ class LandingFolder:
         return fs.exists(hpath)
 
     def read(self, table: str, schema: str) -> DataFrame:
+        """A landing table with a fixed schema, empty if nothing was written yet."""
         if self._exists(table):
-            return self.spark.read.parquet(self.path(table))
+            return self.spark.read.schema(schema).parquet(self.path(table))
         return self.spark.createDataFrame([], schema)
 
     def load_log(self) -> DataFrame:
@@ -112,7 +113,7 @@ def land_archives(archives: DataFrame, load_log: DataFrame, folder: str,
 
     staging = f"{store.path('staging')}/run={uuid.uuid4().hex}"
     ar.zip_trip_scan(to_read).write.mode("overwrite").parquet(staging)
-    raw = spark.read.parquet(staging)
+    raw = spark.read.schema(ar.RAW_SCHEMA).parquet(staging)
 
     lines = ar.records(raw)
     fields = F.col("fields")
@@ -145,7 +146,7 @@ def land_archives(archives: DataFrame, load_log: DataFrame, folder: str,
                                "started_at", "finished_at", "status", "version")
     log_rows.write.mode("append").parquet(store.path("load_log"))
 
-    committed = spark.read.parquet(store.path("load_log")).where(
+    committed = store.load_log().where(
         (F.col("finished_at") == F.lit(finished).cast("timestamp_ntz"))
         & (F.col("status") == "committed")).select(F.col("archive").alias("_landed"))
     landed = store.trips().join(bounded_broadcast(committed.distinct()),
