@@ -46,21 +46,12 @@ def week_slot(ts: Column | str) -> Column:
 def hourly_buckets(lo: Column | str, hi: Column | str) -> Column:
     """Array of every hour bucket from ``lo`` to ``hi``, both included.
 
-    Built a day at a time, then an hour at a time, so a single wrong year in
-    the data cannot ask for one huge array.
+    ``sequence`` over ``timestamp_ntz`` steps in wall-clock hours, so no
+    daylight-saving hour is skipped or repeated whatever the session time
+    zone. The array holds one element per hour of the span, which is what
+    the series returns for that key anyway.
     """
-    lo, hi = _col(lo), _col(hi)
-    lo_day, hi_day = F.to_date(lo), F.to_date(hi)
-
-    def day_hours(day: Column) -> Column:
-        first = F.when(day == lo_day, F.hour(lo)).otherwise(F.lit(0))
-        last = F.when(day == hi_day, F.hour(hi)).otherwise(F.lit(23))
-        return F.transform(
-            F.sequence(first, last),
-            lambda h: F.make_timestamp_ntz(F.year(day), F.month(day),
-                                           F.dayofmonth(day), h, F.lit(0), F.lit(0)))
-
-    return F.flatten(F.transform(F.sequence(lo_day, hi_day), day_hours))
+    return F.sequence(_col(lo), _col(hi), F.expr("INTERVAL 1 HOUR"))
 
 
 def parse_wall_clock(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ for ``i`` below ``min(length, period)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.time import (HOURS_PER_WEEK, hour_bucket, hourly_buckets,
@@ -43,10 +43,17 @@ def hourly_series(matched: DataFrame, key: str = "short_name",
     counted = F.count(count_col) if count_col else F.count(F.lit(1))
     counts = (matched.groupBy(key, hour_bucket("ts").alias("bucket"))
               .agg(counted.alias("n")))
-    spans = counts.groupBy(key).agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    spine = spans.select(key, F.explode(hourly_buckets("lo", "hi")).alias("bucket"))
-    return (spine.join(counts, [key, "bucket"], "left")
-            .select(key, "bucket", F.coalesce("n", F.lit(0)).cast("bigint").alias("counts")))
+    # Each non-empty hour emits itself and the empty hours up to the key's
+    # next non-empty hour. A key's window holds at most one row per hour of
+    # its span, however many trips it has, and the zero rows are generated
+    # where they are emitted: the gap-filled series is never joined.
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    nxt = F.lead("bucket").over(Window.partitionBy(key).orderBy("bucket"))
+    spans = counts.select(key, "bucket", "n", F.coalesce(nxt - one_hour, F.col("bucket")).alias("stop"))
+    filled = spans.select(key, "bucket", "n", F.explode(hourly_buckets("bucket", "stop")).alias("hour"))
+    return filled.select(key, F.col("hour").alias("bucket"),
+                         F.when(F.col("hour") == F.col("bucket"), F.col("n")).otherwise(F.lit(0))
+                         .cast("bigint").alias("counts"))
 
 
 def slot_counts(matched: DataFrame, key: list[str], slot: Column,
