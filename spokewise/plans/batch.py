@@ -26,6 +26,7 @@ from spokewise.operators import spatial as sp
 from spokewise.operators import stations as st
 from spokewise.operators import timeseries as ts
 from spokewise.operators import trips as tr
+from spokewise.operators.joins import materialize
 from spokewise.sinks import reports
 from spokewise.sinks.sql_table import write_summary_table
 from spokewise.sources.zones import geojson_zone_scan
@@ -73,11 +74,20 @@ def prepare(rides: DataFrame, feed: DataFrame, zone_features: DataFrame,
 
 
 def summarize(prepared: Prepared) -> Summary:
+    """Hourly profile and ranking from one scan of the trips.
+
+    Trips are counted once per station and hour of day (partial aggregation,
+    at most 24 rows per station); the profile expands those counts and the
+    ranking sums them per station, so the trips are read a single time.
+    """
     keys = st.station_keys(prepared.stations)
     matched = ts.matched_trips(prepared.trips, keys, "start_station_id", "start_time")
-    profile = ts.hourly_profile(matched)
+    slots = materialize(ts.slot_counts(matched, ["short_name"], F.hour("ts")))
+    profile = ts.expand_slots(slots, ["short_name"], 24).select(
+        "short_name", F.col("slot").cast("int").alias("start_hour"), "counts")
+    station_trips = slots.groupBy("short_name").agg(F.sum("n").alias("trips"))
     sizes = rk.stations_per_zone(prepared.station_zones)
-    counts = rk.trips_per_zone_station(rk.trips_per_station(matched), prepared.station_zones)
+    counts = rk.trips_per_zone_station(station_trips, prepared.station_zones)
     ranks = rk.join_zone_size(rk.rank_stations(counts), sizes)
     return Summary(profile, sizes, ranks)
 

@@ -20,7 +20,6 @@ are appended only after the data is written.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.joins import bounded_broadcast
 from spokewise.operators.ordering import with_position
+from spokewise.session import path_exists
 from spokewise.sources import archives as ar
 from spokewise.sources import trip_csv as tc
 
@@ -47,19 +47,9 @@ class LandingFolder:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
-    def _exists(self, table: str) -> bool:
-        path = self.path(table)
-        local = path.removeprefix("file:")
-        if "://" not in path or path.startswith("file:"):
-            return os.path.exists(local)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def read(self, table: str, schema: str) -> DataFrame:
         """A landing table with a fixed schema, empty if nothing was written yet."""
-        if self._exists(table):
+        if path_exists(self.spark, self.path(table)):
             return self.spark.read.schema(schema).parquet(self.path(table))
         return self.spark.createDataFrame([], schema)
 

@@ -58,3 +58,15 @@ def test_replayed_batch_replaces_itself(spark):
     table.write_batch(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
     table.write_batch(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
     assert sorted(table.current().collect()) == [("a", 5), ("b", 1)]
+
+
+def test_compaction_keeps_the_latest_values(spark):
+    schema = "k string, v bigint"
+    table = UpsertTable(spark, f"{run_folder(spark, 'test-compact')}/t", ["k"], schema, compact_every=3)
+    expected = {}
+    for b in range(8):
+        rows = [(f"k{b % 4}", b), (f"k{(b + 1) % 5}", 10 * b)]
+        for k, v in rows:
+            expected[k] = v
+        table.write_batch(spark.createDataFrame(rows, schema), b)
+    assert dict(table.current().collect()) == expected
