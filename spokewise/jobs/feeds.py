@@ -12,12 +12,12 @@ from spokewise.sources.tables import TableSet
 def refresh_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every station ever listed, upserted from all snapshots into a saved table."""
     path = f"{run_folder(spark, 'refresh_stations')}/stations"
-    sh.merge_snapshots(TableSet(spark, tables_dir).station_feed()).write.mode("overwrite").parquet(path)
+    sh.merge_snapshots(TableSet(spark, tables_dir).station_feed()).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned station history, one row per unchanged stretch, saved and read back."""
     path = f"{run_folder(spark, 'station_history')}/station_history"
-    sh.station_history(TableSet(spark, tables_dir).station_feed()).write.mode("overwrite").parquet(path)
+    sh.station_history(TableSet(spark, tables_dir).station_feed()).write.parquet(path)
     return spark.read.parquet(path)

@@ -74,7 +74,7 @@ def month_range_scan(spark: SparkSession, tables_dir: str, first: str = "2022-01
 def legacy_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old-layout trips prepared like current ones, written and read back."""
     out = f"{run_folder(spark, 'legacy_ingest')}/legacy_trips"
-    tr.prepare_legacy(TableSet(spark, tables_dir).rides_legacy()).write.mode("overwrite").parquet(out)
+    tr.prepare_legacy(TableSet(spark, tables_dir).rides_legacy()).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -93,23 +93,26 @@ def summarize(prepared: Prepared) -> Summary:
 
 
 def publish(summary: Summary, prepared: Prepared, out_dir: str,
-            jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> Published:
+            jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None,
+            mode: str = reports.WRITE_MODE) -> Published:
+    """Write every report under ``out_dir``; existing reports are replaced
+    only with ``mode="overwrite"``."""
     out_dir = out_dir.rstrip("/")
     spark = prepared.trips.sparkSession
     profile_copy = f"{out_dir}/summary_hourly"
-    summary.hourly_profile.write.mode("overwrite").parquet(profile_copy)
+    summary.hourly_profile.write.mode(mode).parquet(profile_copy)
     profile = spark.read.parquet(profile_copy)
 
     ranks_copy = f"{out_dir}/zone_ranks"
-    summary.zone_ranks.write.mode("overwrite").parquet(ranks_copy)
+    summary.zone_ranks.write.mode(mode).parquet(ranks_copy)
     ranks = spark.read.parquet(ranks_copy)
 
     paths = {name: f"{out_dir}/{name}" for name in
              ("df_summary_hourly", "df_station_ranking", "station_geo_ranked")}
-    reports.write_hourly_report(profile, paths["df_summary_hourly"])
-    reports.write_ranking_report(ranks, paths["df_station_ranking"])
+    reports.write_hourly_report(profile, paths["df_summary_hourly"], mode)
+    reports.write_ranking_report(ranks, paths["df_station_ranking"], mode)
     ranked = rk.ranked_stations(prepared.station_zones, ranks)
-    reports.write_point_geojson(ranked, paths["station_geo_ranked"], RANKED_PROPERTIES)
+    reports.write_point_geojson(ranked, paths["station_geo_ranked"], RANKED_PROPERTIES, mode)
     written = write_summary_table(profile, jdbc_url, properties=jdbc_properties)
     return Published(ranked, paths["df_summary_hourly"], paths["df_station_ranking"],
                      paths["station_geo_ranked"], profile_copy, written)

@@ -15,7 +15,9 @@ upload of a path is considered. Trips, old-layout trips and quarantined
 lines are written with dynamic partition overwrite per archive, so loading a
 corrected upload replaces the rows of the earlier one, and a rerun after a
 stop writes the same partitions again instead of adding rows. The log rows
-are appended only after the data is written.
+are appended only after the data is written. The landing folder belongs to
+these jobs: replacing an archive's partitions is how a corrected upload or a
+rerun takes effect.
 """
 
 from __future__ import annotations

@@ -3,7 +3,9 @@
 Each table is written as Parquet under one stage folder and read back from
 there, so later steps start from the saved copy instead of recomputing it.
 Writing again replaces a copy. Prepared trips are partitioned by system and
-source month, so a month-range read touches only its own folders.
+source month, so a month-range read touches only its own folders. The stage
+folder belongs to the job that stages into it: saving a table again replaces
+that table's copy there.
 """
 
 from __future__ import annotations
