@@ -1,4 +1,8 @@
-"""Archive scanning and ingest jobs over a folder of tables."""
+"""Archive scanning and ingest jobs over a folder of tables.
+
+The archive table packs many uploads into few Parquet files, so these jobs
+spread the archives over tasks before unpacking them.
+"""
 
 from __future__ import annotations
 
@@ -14,13 +18,14 @@ from spokewise.sources.tables import TableSet
 
 def zip_trip_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data line of every readable archive, fields keyed by header."""
-    raw = ar.zip_trip_scan(TableSet(spark, tables_dir).trip_archives())
+    raw = ar.zip_trip_scan(TableSet(spark, tables_dir).trip_archives(), spread=True)
     return ar.records(raw)
 
 
 def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives that could not be read, by path and version."""
-    return ar.unreadable_archives(ar.zip_trip_scan(TableSet(spark, tables_dir).trip_archives()))
+    return ar.unreadable_archives(ar.zip_trip_scan(TableSet(spark, tables_dir).trip_archives(),
+                                                   spread=True))
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +38,7 @@ def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the unloaded archives; return the trips landed by this run."""
     tables = TableSet(spark, tables_dir)
     result = ingest.land_archives(tables.trip_archives(), tables.load_log(),
-                                  run_folder(spark, "ingest_archives"))
+                                  run_folder(spark, "ingest_archives"), spread=True)
     return result.landed
 
 
@@ -46,7 +51,7 @@ def csv_trip_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{run_folder(spark, 'csv_trip_scan')}/csv"
     # The file list is one row per archive member; old-layout files have no
     # started_at header, so the reader leaves their lines out.
-    files = [r.file for r in ar.extract_csv_members(newest, folder).collect()]
+    files = [r.file for r in ar.extract_csv_members(newest, folder, spread=True).collect()]
     if not files:
         raise FileNotFoundError("no CSV member in any readable archive")
     return tc.read_trip_csv(spark, files)

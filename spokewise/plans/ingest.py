@@ -93,8 +93,11 @@ def _overwrite_by_archive(df: DataFrame, path: str) -> None:
 
 
 def land_archives(archives: DataFrame, load_log: DataFrame, folder: str,
-                  now: datetime | None = None) -> IngestResult:
-    """Land the newest unloaded upload of every path; return what was landed."""
+                  now: datetime | None = None, spread: bool = False) -> IngestResult:
+    """Land the newest unloaded upload of every path; return what was landed.
+
+    ``spread`` is passed to :func:`sources.archives.zip_trip_scan`.
+    """
     spark = archives.sparkSession
     store = LandingFolder(spark, folder)
     started = now or datetime.now()
@@ -104,7 +107,7 @@ def land_archives(archives: DataFrame, load_log: DataFrame, folder: str,
     to_read = archives.join(wanted, ["path", "modification_time"], "left_semi")
 
     staging = f"{store.path('staging')}/run={uuid.uuid4().hex}"
-    ar.zip_trip_scan(to_read).write.mode("overwrite").parquet(staging)
+    ar.zip_trip_scan(to_read, spread).write.mode("overwrite").parquet(staging)
     raw = spark.read.schema(ar.RAW_SCHEMA).parquet(staging)
 
     lines = ar.records(raw)

@@ -88,11 +88,13 @@ def _archive_reader(batch_rows: int = BATCH_ROWS):
     return unpack
 
 
-def zip_trip_scan(archives: DataFrame, spread: bool = True) -> DataFrame:
+def zip_trip_scan(archives: DataFrame, spread: bool = False) -> DataFrame:
     """Raw CSV records of every archive row (each version of a path).
 
-    ``spread`` hash-partitions the archives by path and version first, so a
-    table holding many archives in few files is unpacked by many tasks.
+    Spark's ``binaryFile`` source already gives each archive its own task.
+    ``spread=True`` hash-partitions the archives by path and version first,
+    which moves their bytes once but lets a table that packs many archives
+    into few files be unpacked by many tasks.
     """
     src = archives.select("path", F.col("modification_time").cast("timestamp_ntz"), "content")
     if spread:
@@ -120,7 +122,7 @@ def latest_versions(archives: DataFrame) -> DataFrame:
             .select("path", "v.modification_time", "v.length"))
 
 
-def extract_csv_members(archives: DataFrame, out_dir: str) -> DataFrame:
+def extract_csv_members(archives: DataFrame, out_dir: str, spread: bool = False) -> DataFrame:
     """Unpack the top-level CSV members of each archive as files under ``out_dir``.
 
     Each archive gets its own folder, named after its path, so members with the
@@ -165,5 +167,7 @@ def extract_csv_members(archives: DataFrame, out_dir: str) -> DataFrame:
                     rows["file"].append(f"{out_dir}/{safe_folder(path)}/{info.filename}")
             yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
-    src = archives.select("path", "content").repartition("path")
+    src = archives.select("path", "content")
+    if spread:
+        src = src.repartition("path")
     return src.mapInArrow(write, "path string, member string, file string")
