@@ -138,3 +138,29 @@ def test_legacy_preparation(spark, odd):
     nulls = legacy.where("start_station_id is null").count()
     assert got.where("start_station_id is null").count() == nulls
     assert got.where("start_weekday < 0 or start_weekday > 6 or start_hour > 23").count() == 0
+
+
+def test_hourly_report_lines_map_one_station_to_sorted_records(spark, sf001, tmp_path):
+    import glob
+    import json
+    from spokewise.jobs import profiles
+    from spokewise.sinks.reports import write_hourly_report
+    path = str(tmp_path / "hourly")
+    profile = profiles.hourly_profile(spark, sf001)
+    write_hourly_report(profile, path)
+    lines = [json.loads(x) for f in sorted(glob.glob(f"{path}/part-*")) for x in open(f)]
+    assert len(lines) == profile.select("short_name").distinct().count()
+    for obj in lines:
+        (name, records), = obj.items()
+        assert all(r["short_name"] == name for r in records)
+        hours = [r["start_hour"] for r in records]
+        assert hours == sorted(hours) and len(hours) <= 24
+    with pytest.raises(Exception):
+        write_hourly_report(profile, path)
+
+
+def test_station_points_carry_wgs84(spark, sf001):
+    df = stations.station_points(spark, sf001)
+    assert df.schema["geometry"].metadata == {"crs": "EPSG:4326"}
+    feed = {r.station_id: (r.lon, r.lat) for r in stations.station_feed_scan(spark, sf001).collect()}
+    assert {r.station_id: (r.geometry.lon, r.geometry.lat) for r in df.collect()} == feed
