@@ -92,7 +92,9 @@ def geojson_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     from spokewise.jobs.ranking import ranked_stations
     path = f"{run_folder(spark, 'geojson_sink')}/station_geo_ranked"
     reports.write_point_geojson(ranked_stations(spark, tables_dir), path, batch.RANKED_PROPERTIES)
-    return reports.read_point_geojson(spark, path, RANKED_SCHEMA)
+    back = reports.read_point_geojson(spark, path, RANKED_SCHEMA)
+    return back.select("station_id", "short_name", "name", "boroname", "ntaname", "ntacode",
+                       "lon", "lat", "station_rank", "stations_count")
 
 
 def station_zone_geojson_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
