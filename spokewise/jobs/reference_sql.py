@@ -14,7 +14,7 @@ _SQL_DIR = Path(__file__).with_name("sql")
 
 
 _INCLUDE = re.compile(r"\{cte:(\w+)\}")
-_SAME_AS = re.compile(r"^-- same rows as (\w+)\s*$", re.MULTILINE)
+_SAME_AS = re.compile(r"^-- same rows as (\w+)(?:, columns (.+?))?\s*$", re.MULTILINE)
 
 
 def reference_sql(job: str) -> str | None:
@@ -24,7 +24,10 @@ def reference_sql(job: str) -> str | None:
         return None
     same = _SAME_AS.search(path.read_text())
     if same:
-        return reference_sql(same.group(1))
+        inner = reference_sql(same.group(1))
+        if same.group(2):
+            return f"SELECT {same.group(2)} FROM ({inner}) AS same_rows"
+        return inner
     return _INCLUDE.sub(lambda m: (_SQL_DIR / f"{m.group(1)}.sql").read_text().strip(),
                         path.read_text())
 
