@@ -7,7 +7,6 @@ spread the archives over tasks before unpacking them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokewise.plans import ingest
 from spokewise.session import run_folder

@@ -4,7 +4,6 @@ from datetime import datetime, timedelta
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from spokewise.operators import stations as so
 from spokewise.operators import timeseries as ts
