@@ -68,10 +68,11 @@ def hourly_profile_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly profile built by merging one archive month at a time, oldest first."""
+    from spokewise.operators.joins import materialize
     from spokewise.plans.incremental import HourlyProfileState, archive_months
     from spokewise.session import run_folder
     tables = TableSet(spark, tables_dir)
-    keys = current_keys(tables)
+    keys = materialize(current_keys(tables))
     folder = run_folder(spark, "incremental_hourly_profile")
     state = HourlyProfileState(spark, folder)
     rides = tables.rides()
