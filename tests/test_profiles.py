@@ -51,7 +51,7 @@ def test_short_spans_and_zero_hours(spark):
 
 def test_profile_ignores_session_time_zone(spark, sf001):
     base = sorted(profiles.hourly_profile(spark, sf001).collect())
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     try:
         shifted = sorted(profiles.hourly_profile(spark, sf001).collect())
     finally:
