@@ -36,20 +36,26 @@ def brute_series(trips):
 
 trip_times = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c"]),
-              st.datetimes(min_value=datetime(2024, 3, 8), max_value=datetime(2024, 3, 12))),
+              st.datetimes(min_value=datetime(2024, 3, 29), max_value=datetime(2024, 4, 2))),
     min_size=1, max_size=40)
 
 
 @settings(max_examples=8, deadline=None)
 @given(trip_times)
 def test_series_and_profile_match_brute_force(spark, trips):
-    # Made-up trips for the test; the span covers a daylight-saving change.
-    df = spark.createDataFrame(trips, "short_name string, ts timestamp_ntz")
+    # Made-up trips for the test; the span covers the session zone's
+    # daylight-saving change, which must not move any wall-clock hour.
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.createDataFrame(trips, "short_name string, ts timestamp_ntz")
+        got = {(r.short_name, r.bucket): r.counts for r in ts.hourly_series(df).collect()}
+        got_profile = {(r.short_name, r.start_hour): r.counts
+                       for r in ts.hourly_profile(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     want = brute_series(trips)
-    got = {(r.short_name, r.bucket): r.counts for r in ts.hourly_series(df).collect()}
     assert got == want
     profile = {}
     for (name, h), n in want.items():
         profile[(name, h.hour)] = profile.get((name, h.hour), 0) + n
-    got_profile = {(r.short_name, r.start_hour): r.counts for r in ts.hourly_profile(df).collect()}
     assert got_profile == profile
