@@ -33,6 +33,6 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         [(p, s) for (p, _), s in zip(counts, starts)], "p long, start long")
     within = F.col("_row_id").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     out = ids.join(F.broadcast(offsets), part == offsets["p"], "inner")
-    return (out.withColumn(name, F.col("start") + within + 1)
-            .drop("_row_id", "p", "start")
-            .orderBy(*order))
+    # Rows stay in their range-sorted partitions; the position column carries
+    # the order, so no second sort is needed.
+    return out.withColumn(name, F.col("start") + within + 1).drop("_row_id", "p", "start")
