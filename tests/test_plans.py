@@ -43,3 +43,16 @@ def test_point_in_polygon_is_an_equi_join(spark, sf001):
 
 def test_only_archive_unpacking_runs_python(spark, sf001):
     assert "Python" not in plan(profiles.hourly_series(spark, sf001))
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from spokewise.operators.joins import bounded_broadcast
+    big = spark.range(100000).withColumnRenamed("id", "k")
+    small = spark.range(50).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(bounded_broadcast(small, max_rows=100), "k"))
+        over = plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in over and "SortMergeJoin" in over
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
