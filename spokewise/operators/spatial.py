@@ -91,8 +91,10 @@ def spatial_join(stations: DataFrame, zones: DataFrame, band: float = DEFAULT_BA
     """
     st = stations.select(*STATION_ATTRS).distinct()
     points = st.select(*STATION_ATTRS, F.col("lon").alias("x"), F.col("lat").alias("y"))
-    edges = materialize(zone_edges(zones, band))
-    matches = point_zone_matches(points, edges, STATION_ATTRS, band)
+    # Zone edges are cheap to derive from the zone table (bounded by zone
+    # vertices, not by stations or trips), so they are recomputed rather than
+    # written out; the join's own result is kept once for its many readers.
+    matches = point_zone_matches(points, zone_edges(zones, band), STATION_ATTRS, band)
     names = bounded_broadcast(zones.select(*ZONE_ATTRS).distinct())
     located = matches.join(names, "ntacode", "inner").select(
         *[F.col(c).alias(f"_m_{c}") for c in STATION_ATTRS], *ZONE_ATTRS)
