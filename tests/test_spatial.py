@@ -122,3 +122,19 @@ def test_zone_counts_and_edges(spark, sf001):
     unz = {r.station_id for r in rk.unzoned_stations(sz).collect()}
     zoned = {r.station_id for r in sz.where("ntacode is not null").collect()}
     assert not unz & zoned
+
+
+def test_zone_reader_accepts_feature_collections(spark, tmp_path):
+    # Made-up zones for the test, written as one FeatureCollection document.
+    features = [{"type": "Feature", "properties": {"NTACode": code, "NTAName": name, "BoroName": boro},
+                 "geometry": {"type": gtype, "coordinates": coords}}
+                for code, name, boro, gtype, coords in HAND_ZONES]
+    doc = {"type": "FeatureCollection", "features": features}
+    one_line = tmp_path / "one.geojson"
+    one_line.write_text(json.dumps(doc))
+    pretty = tmp_path / "pretty"
+    pretty.mkdir()
+    (pretty / "zones.geojson").write_text(json.dumps(doc, indent=2))
+    want = zn.geojson_zone_scan(hand_features(spark)).collect()
+    for got in (zn.read_zones(spark, str(one_line)), zn.read_zones(spark, str(pretty), multi_line=True)):
+        assert_same_rows(got, want)
