@@ -35,8 +35,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
-    docs = _table(spark, tables_dir, "documents")
-    found = pieces.with_ids(docs, piece_model.read(model_path or _tokenizer("piece_bpe_32k.model")), F.col("text"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pieces.with_ids(docs, piece_model.read(model_path or _tokenizer("piece_bpe_32k.model")))
     return found.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "lossless")
 
 

@@ -26,7 +26,7 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Added to the worst score for a character that no piece covers.
 UNKNOWN_PENALTY = 10
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000
 CACHED_CHARS = 64
 
 

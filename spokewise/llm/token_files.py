@@ -24,6 +24,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -42,8 +43,9 @@ COUNTER_BITS = 21
 #: kinds is left to the tokenizer.
 PIECES = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000
 CACHED_CHARS = 64
+PIECES_AT_ONCE = 1_000
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<{id}>, doc_ends array<long>, n_tokens long, base long, "
                 "rules binary, lengths binary, symbols binary")
 
@@ -106,12 +108,41 @@ def decode(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: in
     return out[skipped:skipped + stop - start].astype("<u4")
 
 
+def start_tokenizer(state: SimpleNamespace) -> None:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
+    state.tokenizer = Tokenizer.from_str(state.json)
+    vocabulary = state.tokenizer.get_vocab()
+    # A byte-level token is spelled with one character for each byte.
+    state.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, number in vocabulary.items():
+        state.token_bytes[number] = len(token)
+
+
+def encode_pieces(found: list[str], state: SimpleNamespace) -> dict[str, bytes]:
+    """The ids of distinct pieces of text.
+
+    Pieces that start with white space are tokenized in one go, and the ids are
+    told apart by the bytes they stand for; this is much faster than one by one.
+    """
+    def ids(text: str) -> np.ndarray:
+        return np.array(state.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    joined = [piece for piece in found if piece[0] in " \t\n\r" and not piece.isspace()]
+    coded = {piece: ids(piece).tobytes() for piece in set(found).difference(joined)}
+    for start in range(0, len(joined), PIECES_AT_ONCE):
+        part = joined[start:start + PIECES_AT_ONCE]
+        tokens = ids("".join(part))
+        ends = np.searchsorted(np.cumsum(state.token_bytes[tokens]), np.cumsum([len(x.encode()) for x in part])) + 1
+        data, ends = tokens.tobytes(), [0, *(4 * ends).tolist()]
+        coded.update(zip(part, (data[a:b] for a, b in pairwise(ends)), strict=True))
+    return coded
+
+
 def encode(text: str, state: SimpleNamespace) -> bytes:
     """The tokenizer's ids of a text as little-endian 32-bit integers."""
     if state.tokenizer is None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-        state.tokenizer = Tokenizer.from_str(state.json)
+        start_tokenizer(state)
     if OTHER_SPACE.search(text):
         return np.array(state.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     found, known = PIECES.findall(text), state.known
@@ -119,8 +150,7 @@ def encode(text: str, state: SimpleNamespace) -> bytes:
         known.clear()
     new = list(set(found).difference(known))
     if new:
-        coded = state.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {piece: np.array(x.ids, "<u4").tobytes() for piece, x in zip(new, coded, strict=True)}
+        ids = encode_pieces(new, state)
         if max(map(len, new)) > CACHED_CHARS:
             return b"".join([ids[piece] if piece in ids else known[piece] for piece in found])
         known.update(ids)
