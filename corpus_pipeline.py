@@ -39,7 +39,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def with_piece_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their SentencePiece ids."""
     model = piece_model.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.with_ids(docs, model, F.col("text"))
+    return pieces.with_ids(docs, model)
 
 
 STAGES = [
