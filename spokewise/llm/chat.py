@@ -9,8 +9,8 @@ transcript gives the roles, and the turns are written in one canonical form.
 
 A null transcript has null turns and an empty one none. Blank lines at the ends
 of a turn are cut. Transcripts are read whole; repeated rows get equal answers
-and other columns are kept as they are. An empty table gives an empty result;
-learning needs at least one labelled line.
+and other columns are kept as they are. An empty table gives an empty result.
+Without labelled lines to learn from, a transcript is one turn of the system.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ MARKER = re.compile(
     r"\s*(?:(?:<\|?|\[|\*\*)\s*(\w[\w ]{0,23}?)\s*:?\s*(?:\|?>|\]|\*\*):?|#*\s*(\w[\w ]{0,23}?)\s*:)(?=\s|$)\s?")
 #: Markers a model knows at most, the most frequent ones.
 KNOWN_MARKERS = 1_000
-OTHER_MARKER, NO_MARKER = "(other)", "(none)"
+NO_MARKER = "(none)"
 
 
 class Model(NamedTuple):
@@ -88,15 +88,16 @@ def learn(transcripts: DataFrame, text_col: str = "transcript", states_col: str
         counts.where("kind = '0'").orderBy(total.desc(), "value").limit(KNOWN_MARKERS))
     for row in common.collect():
         table.setdefault(row.kind, {})[row.value] = np.array(row[2:], float)
-    if not table:
-        raise ValueError("learning needs lines with known states")
-    follow = np.array([table["follow"].get(state, np.zeros(len(STATES))) for state in ("(start)", *STATES)]) + 0.1
+    follow = np.array([table.get("follow", {}).get(state, np.zeros(len(STATES))) for state in ("(start)", *STATES)]) + 0.1
     follow = np.log(follow / follow.sum(axis=1, keepdims=True))
+    if not table:  # a start of the system's turn, then more of it
+        follow[:, 1:] = -50
+        follow[1:, :2] = [-50, 0]
     shown, unseen = [], []
-    for kind in sorted(set(table) - {"follow"}):
-        smooth = 0.1
-        all_of = sum(table[kind].values()) + smooth * (len(table[kind]) + 1)
-        shown.append({value: np.log((n + smooth) / all_of) for value, n in table[kind].items()})
+    for number in range(len(line_features("", False))):
+        values, smooth = table.get(str(number), {}), 0.1
+        all_of = sum(values.values()) + smooth * (len(values) + 1)
+        shown.append({value: np.log((n + smooth) / all_of) for value, n in values.items()})
         unseen.append(np.log(smooth / all_of))
     return Model(follow[0], follow[1:], shown, unseen)
 

@@ -10,8 +10,8 @@ with its profile.
 Case does not count, and runs of other characters count as one space. Texts
 that are null or hold no letter are `und` with score 0. Whole texts are read,
 long ones in slices. Repeated rows get equal answers, other columns are left
-alone, and an empty table gives an empty result; learning needs one text with a
-letter and a language.
+alone, and an empty table gives an empty result. If there was nothing to learn
+from, every text is `und`.
 """
 
 from __future__ import annotations
@@ -115,14 +115,12 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     prototypes: dict[str, np.ndarray] = {}
     for row in texts.mapInPandas(add_up, "lang string, profile array<double>").toLocalIterator():
         prototypes[row.lang] = prototypes.get(row.lang, 0) + np.array(row.profile)
-    prototypes = {lang: profile for lang, profile in sorted(prototypes.items()) if np.any(profile)}
-    if not prototypes:
-        raise ValueError("learning needs texts with letters and a language")
-    return prototypes
+    return {lang: profile for lang, profile in sorted(prototypes.items()) if np.any(profile)}
 
 
 def identify(prototypes: dict[str, np.ndarray], text: Column) -> Column:
     """A struct of lang_pred and score (the cosine, at least 0) for a text column."""
+    prototypes = prototypes or {UNDETERMINED: np.zeros(DIMENSIONS)}
     names = np.array([*prototypes, UNDETERMINED], dtype=object)
     known = _unit(np.array(list(prototypes.values()))).astype(np.float32)
 

@@ -102,8 +102,8 @@ def stay_apart(left: int, right: int, model: SimpleNamespace) -> bool:
 
 
 def remember(word_list: list[str], model: SimpleNamespace, compute) -> dict:
-    """model.words with an entry for each of ``word_list``, or a table of its own for long words."""
-    cache = model.words
+    """What ``compute`` says of each of ``word_list``; kept in model.words, but for long words."""
+    cache = model.words.setdefault(compute.__name__, {})
     if len(cache) >= CACHE_ENTRIES:
         cache.clear()
     new = set(word_list).difference(cache)

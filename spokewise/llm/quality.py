@@ -9,8 +9,8 @@ have added to it, never below zero.
 The model sees the text only: shares of kinds of characters, repeated words
 and lengths, taken from the whole text. A null text is an empty one; both get
 a score. Rows that repeat get equal scores, other columns are left alone and
-an empty table gives an empty result. Learning needs one trusted positive and
-one unlabelled document at least.
+an empty table gives an empty result. Without a trusted positive or without
+unlabelled text there is nothing to learn, and every score is 0.5.
 """
 
 from __future__ import annotations
@@ -128,7 +128,8 @@ def learn(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     rows = rows.sort_values("place", kind="stable")
     good, unlabelled = (np.array(rows.x[rows.good == kind].tolist(), float) for kind in (True, False))
     if not len(good) or not len(unlabelled):
-        raise ValueError("learning needs trusted and unlabelled documents")
+        width = len(CHARACTER_KINDS) + 5
+        return Model(np.zeros(width), np.ones(width), np.zeros(width + 1), 0.5)
     return fit(good, unlabelled)
 
 
