@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import stations as st
 from spokewise.operators import timeseries as ts
+from spokewise.operators.trips import archive_system
 from spokewise.sources.tables import TableSet
 
 
@@ -59,7 +60,7 @@ def station_lookup(spark: SparkSession, tables_dir: str, short_name: str = "2000
 def hourly_profile_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly profile per bike-share system, told apart by the archive name."""
     tables = TableSet(spark, tables_dir)
-    system = F.when(F.col("archive").startswith("RV-"), F.lit("RV")).otherwise(F.lit("main"))
+    system = archive_system(F.col("archive"))
     trips = tables.rides().withColumn("system", system)
     matched = ts.matched_trips(trips, current_keys(tables), extra=["system"])
     prof = ts.hourly_profile(matched, key=["system", "short_name"])

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from spokewise.operators.joins import bounded_broadcast, materialize
 
 DEFAULT_BAND = 2.0 ** -8  # degrees; a power of two keeps floor(lat / band) exact
-EXACT = "decimal(20,11)"
+# Keeps every digit of the cross product for coordinates of up to 14 decimals.
+EXACT = "decimal(17,14)"
 ZONE_ATTRS = ["ntacode", "ntaname", "boroname"]
 STATION_ATTRS = ["station_id", "short_name", "name", "lon", "lat"]
 

@@ -32,8 +32,9 @@ TRIP_RENAMES = {
 # Old-layout gender codes and their words.
 GENDER_WORDS = {0: "unknown", 1: "male", 2: "female"}
 
-SYSTEM_PREFIX = {"RV": "RV-", "main": ""}
-_ARCHIVE = r"^(RV-)?(\d{4})(\d{2})-"
+# An archive of another system than the main one starts with its short name.
+MAIN_SYSTEM = "main"
+_ARCHIVE = r"^(?:([A-Za-z]+)-)?(\d{4})(\d{2})-"
 _MONTH = re.compile(r"^(\d{4})-(\d{2})$")
 
 
@@ -82,7 +83,8 @@ def tag_batch(df: DataFrame, batch_id: str | None = None) -> DataFrame:
 
 
 def archive_system(archive: Column) -> Column:
-    return F.when(archive.startswith("RV-"), F.lit("RV")).otherwise(F.lit("main"))
+    name = F.regexp_extract(archive, _ARCHIVE, 1)
+    return F.when(name != "", name).otherwise(F.lit(MAIN_SYSTEM))
 
 
 def archive_month(archive: Column) -> Column:
@@ -118,12 +120,12 @@ def month_range_scan(trips: DataFrame, first: str = "2022-01", last: str = "2022
     as a plain string range, which the Parquet reader can use to skip row
     groups; the exact month test follows.
     """
-    if system not in SYSTEM_PREFIX:
-        raise ValueError(f"unknown system {system!r}")
+    if not re.fullmatch("[A-Za-z]+", system):
+        raise ValueError(f"system {system!r} is no short name")
     lo, hi = parse_month(first), parse_month(last)
     if hi < lo:
         raise ValueError(f"month range {first}..{last} is reversed")
-    prefix = SYSTEM_PREFIX[system]
+    prefix = "" if system == MAIN_SYSTEM else f"{system}-"
     after = _next_month(hi)
     archive = F.col(archive_col)
     coarse = ((archive >= f"{prefix}{lo:%Y%m}") & (archive < f"{prefix}{after:%Y%m}"))
@@ -138,7 +140,7 @@ def month_range_scan(trips: DataFrame, first: str = "2022-01", last: str = "2022
 def dedupe_trips(trips: DataFrame, archive_col: str = "archive") -> DataFrame:
     """One row per ride id, from the archive with the latest month.
 
-    A hash aggregation keeps the greatest (month, row) per ride id, so
+    A sort aggregation keeps the greatest (month, row) per ride id, so
     repeated rows collapse map-side before the shuffle. Rows still tied are
     equal in every column.
     """

@@ -23,19 +23,14 @@ STATE_SCHEMA = ("short_name string, slot int, n bigint, lo timestamp_ntz, hi tim
                 "month int")
 
 
-def archive_month_filter(month: int, archive_col: str = "archive") -> Column:
-    """Rows of archive month ``month`` (YYYYMM) of any system.
+def _month(archive_col: str = "archive") -> Column:
+    """The archive month as YYYYMM; 0 for archives whose name has none."""
+    return F.coalesce(archive_yyyymm(F.col(archive_col)), F.lit(0))
+
 
-    The string ranges let the Parquet reader skip row groups; the exact
-    month test follows.
-    """
-    archive = F.col(archive_col)
-    nxt = month + 1 if month % 100 < 12 else (month // 100 + 1) * 100 + 1
-    coarse = None
-    for prefix in ("", "RV-"):
-        rng = (archive >= f"{prefix}{month}") & (archive < f"{prefix}{nxt}")
-        coarse = rng if coarse is None else coarse | rng
-    return coarse & (archive_yyyymm(archive) == month)
+def archive_month_filter(month: int, archive_col: str = "archive") -> Column:
+    """Rows of archive month ``month`` (YYYYMM, or 0 for none) of any system."""
+    return _month(archive_col) == month
 
 
 class HourlyProfileState:
@@ -74,5 +69,5 @@ class HourlyProfileState:
 
 def archive_months(trips: DataFrame) -> list[int]:
     """The archive months present, oldest first (one small row per month)."""
-    months = trips.select(archive_yyyymm(F.col("archive")).alias("m")).where("m IS NOT NULL").distinct()
+    months = trips.select(_month().alias("m")).distinct()
     return sorted(r.m for r in months.collect())

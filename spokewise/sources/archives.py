@@ -19,6 +19,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+import zlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +45,10 @@ def _archive_reader(batch_rows: int = BATCH_ROWS):
             members = [i for i in zf.infolist() if not i.is_dir() and top_level_csv(i.filename)]
             if zf.testzip() is not None:
                 raise zipfile.BadZipFile("a member fails its checksum")
-        except (zipfile.BadZipFile, OSError, EOFError, ValueError, NotImplementedError) as exc:
+        except (zipfile.BadZipFile, zlib.error, RuntimeError, OSError, EOFError, ValueError) as exc:
             yield (None, None, None, f"unreadable archive: {type(exc).__name__}")
             return
+        csv.field_size_limit(2**31 - 1)
         for info in members:
             with zf.open(info) as raw:
                 text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
@@ -153,7 +155,10 @@ def extract_csv_members(archives: DataFrame, out_dir: str, spread: bool = False)
                     zf = zipfile.ZipFile(io.BytesIO(content or b""))
                     members = [i for i in zf.infolist()
                                if not i.is_dir() and top_level_csv(i.filename)]
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError):
+                    readable = zf.testzip() is None
+                except (zipfile.BadZipFile, zlib.error, RuntimeError, OSError, EOFError, ValueError):
+                    readable = False
+                if not readable:
                     continue
                 folder = f"{root}/{safe_folder(path)}"
                 filesystem.create_dir(folder, recursive=True)

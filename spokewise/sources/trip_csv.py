@@ -37,7 +37,6 @@ LEGACY_COLUMNS = [
     ("end_station_latitude", "double"), ("end_station_longitude", "double"),
     ("bikeid", "bigint"), ("usertype", "string"), ("birth_year", "int"), ("gender", "int"),
 ]
-WIDE_CSV_COLUMNS = 64
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -72,23 +71,26 @@ def legacy_trips(fields: Column) -> list[Column]:
 def read_trip_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Current-layout trips from CSV files, columns aligned by header name.
 
-    Every file is read as up to 64 text columns and may be split across tasks. A header
+    The widest line sets how many text columns are read. A quoted field may hold
+    line breaks, so a file is read by one task. A header
     line is recognised by a field equal to ``started_at`` (no value is);
     each file's header is joined back to its lines by file name, so files
     with reordered columns or repeated header lines read correctly. Raises
     ``FileNotFoundError`` when no file matches.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    schema = ", ".join(f"_c{i} string" for i in range(WIDE_CSV_COLUMNS))
     try:
+        commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+        columns = (spark.read.text(paths).agg(F.max(commas)).first()[0] or 0) + 1
+        schema = ", ".join(f"_c{i} string" for i in range(columns))
         raw = (spark.read.schema(schema).option("header", False).option("quote", '"')
-               .option("escape", '"').option("mode", "PERMISSIVE")
+               .option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
                .csv(paths))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"no trip CSV file matches {paths}") from None
         raise
-    values = F.array(*[F.col(f"_c{i}") for i in range(WIDE_CSV_COLUMNS)])
+    values = F.array(*[F.col(f"_c{i}") for i in range(columns)])
     lines = raw.select(F.input_file_name().alias("file"), values.alias("v"))
     # array_contains is null, not false, when the array also holds nulls.
     is_header = F.coalesce(F.array_contains("v", "started_at"), F.lit(False))
@@ -102,4 +104,5 @@ def read_trip_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                                   F.when(p["x"] != "", p["x"]).alias("value"))))
     out = joined.select(fields.alias("fields"), "file")
     return out.select(*current_trips(F.col("fields")),
-                      F.regexp_extract("file", r"([^/]+)$", 1).alias("file"))
+                      F.url_decode(F.replace(F.regexp_extract("file", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+                      .alias("file"))
