@@ -27,17 +27,24 @@ def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                    spread=True))
 
 
-def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest archive uploads that the load log does not show as loaded."""
+def incremental_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Newest archive uploads that neither the load log nor ``state_dir`` shows as loaded."""
     tables = TableSet(spark, tables_dir)
-    return ingest.pending_archives(tables.trip_archives(), tables.load_log())
+    log = tables.load_log()
+    if state_dir:
+        log = log.unionByName(ingest.LandingFolder(spark, state_dir).load_log(), allowMissingColumns=True)
+    return ingest.pending_archives(tables.trip_archives(), log)
 
 
-def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the unloaded archives; return the trips landed by this run."""
+def ingest_archives(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Land the unloaded archives; return the trips landed by this run.
+
+    They go to ``state_dir``, so that a later run loads only what is new, or to
+    a new folder.
+    """
     tables = TableSet(spark, tables_dir)
     result = ingest.land_archives(tables.trip_archives(), tables.load_log(),
-                                  run_folder(spark, "ingest_archives"), spread=True)
+                                  state_dir or run_folder(spark, "ingest_archives"), spread=True)
     return result.landed
 
 

@@ -13,13 +13,16 @@ from pyspark.sql import types as T
 from spokewise.jobs.profiles import current_keys
 from spokewise.jobs.ranking import zone_ranks
 from spokewise.jobs.stations import station_zones
+from spokewise.operators import spatial as sp
+from spokewise.operators import stations as st
 from spokewise.operators import timeseries as ts
 from spokewise.operators import trips as tr
-from spokewise.plans import batch
+from spokewise.plans import batch, ingest
 from spokewise.session import run_folder
 from spokewise.sinks import reports
 from spokewise.sinks.staging import save_stage
 from spokewise.sources import zones as zn
+from spokewise.sources.feed import read_station_feed
 from spokewise.sources.tables import TableSet
 
 RANKED_SCHEMA = T.StructType([
@@ -120,12 +123,34 @@ def stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = save_stage(tr.union_months(tables.rides(), tables.rides_legacy()), folder, "merged_trips")
     rides = merged.where(F.col("ride_id").isNotNull() | F.col("started_at").isNotNull())
     rides = rides.select(*tables.rides().columns)
-    prepared = batch.prepare(rides, tables.station_feed(), tables.zones())
-    trips = prepared.trips.withColumns({"system": tr.archive_system(F.col("archive")),
-                                        "source_month": tr.archive_month(F.col("archive"))})
+    trips = tr.prepared_trips(rides).withColumns({"system": tr.archive_system(F.col("archive")),
+                                                  "source_month": tr.archive_month(F.col("archive"))})
     save_stage(trips, folder, "prepared_trips")
-    save_stage(prepared.stations, folder, "stations")
-    save_stage(prepared.zones, folder, "zones")
-    staged = save_stage(prepared.station_zones, folder, "station_zones")
+    stations = save_stage(st.current_stations(tables.station_feed()), folder, "stations")
+    zones = save_stage(zn.geojson_zone_scan(tables.zones()), folder, "zones")
+    staged = save_stage(sp.spatial_join(stations, zones), folder, "station_zones")
     return staged.select("station_id", "short_name", "name", "ntacode", "ntaname", "boroname",
                          "lon", "lat")
+
+
+def archives_to_reports(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                        first: str | None = None, last: str | None = None, system: str | None = None,
+                        feed_path: str | None = None, zones_path: str | None = None,
+                        jdbc_url: str | None = None) -> DataFrame:
+    """From raw archives to published reports; returns the serving table's rows.
+
+    Trips land in ``state_dir``, where a later run loads only new uploads. Months
+    (YYYY-MM) and system choose among the archives; all are taken by default.
+    ``feed_path`` and ``zones_path`` name JSON files to use in place of the tables.
+    """
+    tables = TableSet(spark, tables_dir)
+    folder = state_dir or run_folder(spark, "archives_to_reports")
+    uploads = tr.select_archives(tables.trip_archives(), "path", first, last, system)
+    nothing = spark.createDataFrame([], ingest.LOG_SCHEMA)
+    ingest.land_archives(uploads, nothing, folder, spread=True, latest_readable=True)
+    trips = tr.select_archives(ingest.LandingFolder(spark, folder).trips(), "archive", first, last, system)
+    feed = read_station_feed(spark, feed_path) if feed_path else tables.station_feed()
+    features = zn.read_geojson_features(spark, zones_path, multi_line=True) if zones_path else tables.zones()
+    prepared = batch.prepare(trips, feed, features)
+    published = batch.publish(batch.summarize(prepared), prepared, run_folder(spark, "reports"), jdbc_url)
+    return spark.read.parquet(published.profile_copy).select("short_name", "start_hour", "counts")

@@ -1,4 +1,8 @@
-"""Station feed history jobs over a folder of tables."""
+"""Station feed history jobs over a folder of tables.
+
+With a ``state_dir`` new snapshots are merged into what earlier runs saved
+there, so the feed table needs to hold new documents only.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import station_history as sh
 from spokewise.session import run_folder
+from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.tables import TableSet
 
 
-def refresh_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_stations(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every station ever listed, upserted from all snapshots into a saved table."""
-    path = f"{run_folder(spark, 'refresh_stations')}/stations"
-    sh.merge_snapshots(TableSet(spark, tables_dir).station_feed()).write.parquet(path)
-    return spark.read.parquet(path)
+    table = VersionedTable(spark, f"{state_dir or run_folder(spark, 'refresh_stations')}/stations")
+    return table.replace(sh.merge_snapshots(TableSet(spark, tables_dir).station_feed(), table.current()))
 
 
-def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Versioned station history, one row per unchanged stretch, saved and read back."""
-    path = f"{run_folder(spark, 'station_history')}/station_history"
-    sh.station_history(TableSet(spark, tables_dir).station_feed()).write.parquet(path)
-    return spark.read.parquet(path)
+    folder = state_dir or run_folder(spark, "station_history")
+    snapshots = VersionedTable(spark, f"{folder}/snapshot_stations")
+    members, saved = sh.snapshot_members(TableSet(spark, tables_dir).station_feed()), snapshots.current()
+    if saved is not None:
+        members = sh.greatest_members(members.unionByName(saved))
+    return VersionedTable(spark, f"{folder}/station_history").replace(sh.station_history(snapshots.replace(members)))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from spokewise.operators import stations as st
 from spokewise.operators import timeseries as ts
 from spokewise.operators.trips import archive_system
+from spokewise.plans.incremental import HourlyProfileState
+from spokewise.session import run_folder
 from spokewise.sources.tables import TableSet
 
 
@@ -67,16 +69,19 @@ def hourly_profile_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.select("system", "short_name", "start_hour", "counts")
 
 
-def incremental_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly profile built by merging one archive month at a time, oldest first."""
-    from spokewise.operators.joins import materialize
-    from spokewise.plans.incremental import HourlyProfileState, archive_months
-    from spokewise.session import run_folder
+def incremental_hourly_profile(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Hourly profile from counts kept per archive month.
+
+    The counts stay in ``state_dir``, so that a later run reads new months only.
+    """
     tables = TableSet(spark, tables_dir)
-    keys = materialize(current_keys(tables))
-    folder = run_folder(spark, "incremental_hourly_profile")
+    folder = state_dir or run_folder(spark, "incremental_hourly_profile")
     state = HourlyProfileState(spark, folder)
-    rides = tables.rides()
-    for month in archive_months(rides):
-        state.merge_month(rides, keys, month)
-    return state.publish(f"{folder}/summary_hourly")
+    state.merge(tables.rides())
+    return state.publish(current_keys(tables), f"{folder}/summary_hourly")
+
+
+def station_return_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips ending minus trips starting, per current station and hour of day."""
+    tables = TableSet(spark, tables_dir)
+    return ts.return_imbalance(tables.rides(), current_keys(tables))

@@ -9,8 +9,9 @@ from spokewise.jobs.profiles import current_keys
 from spokewise.jobs.stations import station_zones
 from spokewise.operators import ranking as rk
 from spokewise.operators import timeseries as ts
-from spokewise.operators.joins import bounded_broadcast
+from spokewise.operators.joins import bounded_broadcast, materialize
 from spokewise.sources.tables import TableSet
+from spokewise.sources.zones import geojson_zone_scan
 
 
 def zone_trip_counts(tables: TableSet, zones_df: DataFrame | None = None) -> DataFrame:
@@ -74,7 +75,15 @@ def ranked_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     sz = station_zones(tables)
     counts = zone_trip_counts(tables, sz)
     ranks = rk.join_zone_size(rk.rank_stations(counts), rk.stations_per_zone(sz))
-    return rk.ranked_stations(sz, ranks)
+    # Stored first, as its size is checked before the join.
+    return rk.ranked_stations(sz, materialize(ranks))
+
+
+def station_demand_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per zone and hour of day, by the zone of the start station."""
+    tables = TableSet(spark, tables_dir)
+    hours = ts.slot_counts(ts.matched_trips(tables.rides(), current_keys(tables)), ["short_name"], F.hour("ts"))
+    return rk.demand_by_zone_hour(hours, station_zones(tables), geojson_zone_scan(tables.zones()))
 
 
 def active_stations_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:

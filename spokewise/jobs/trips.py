@@ -12,7 +12,7 @@ from spokewise.operators import ranking as rk
 from spokewise.operators import stations as st
 from spokewise.operators import timeseries as ts
 from spokewise.operators import trips as tr
-from spokewise.operators.joins import bounded_broadcast
+from spokewise.operators.joins import bounded_broadcast, materialize
 from spokewise.operators.sampling import sample_exact
 from spokewise.session import run_folder
 from spokewise.sources.tables import TableSet
@@ -108,7 +108,8 @@ def sampled_zone_ranking(spark: SparkSession, tables_dir: str, n: int = 40_000)
     tables = TableSet(spark, tables_dir)
     sample = sample_exact(tables.rides(), n)
     matched = ts.matched_trips(sample, current_keys(tables))
-    counts = rk.trips_per_zone_station(rk.trips_per_station(matched), station_zones(tables))
+    station_trips = materialize(rk.trips_per_station(matched))
+    counts = rk.trips_per_zone_station(station_trips, station_zones(tables))
     return rk.join_zone_size(rk.rank_stations(counts), rk.active_stations_per_zone(counts))
 
 
@@ -123,3 +124,15 @@ def hourly_profile_all_layouts(spark: SparkSession, tables_dir: str) -> DataFram
     new = tables.rides().select(F.col("start_station_id").alias("start_key"), "started_at")
     matched = ts.matched_trips(new.unionByName(old), current_keys(tables), key_col="start_key")
     return ts.hourly_profile(matched)
+
+
+def station_trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and median ride time from each current station to each other one."""
+    tables = TableSet(spark, tables_dir)
+    return tr.trip_times(tables.rides(), current_keys(tables))
+
+
+def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is repeated, re-issued, late or unusable in each landed archive."""
+    tables = TableSet(spark, tables_dir)
+    return tr.quality_report(tables.rides(), current_keys(tables))

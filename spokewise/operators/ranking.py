@@ -54,6 +54,20 @@ def trips_per_zone_station(station_trips: DataFrame, station_zones: DataFrame) -
     return station_trips.join(z, "short_name", "inner").select("ntacode", "short_name", "trips")
 
 
+def demand_by_zone_hour(station_hours: DataFrame, station_zones: DataFrame, zones: DataFrame) -> DataFrame:
+    """``ntacode, start_hour, trips``, 24 rows per zone.
+
+    ``station_hours`` has ``short_name, slot, n``: trips per station and hour of day.
+    """
+    z = bounded_broadcast(short_name_zones(station_zones).select("short_name", "ntacode"))
+    counts = station_hours.join(z, "short_name").groupBy("ntacode", F.col("slot").alias("start_hour")).agg(
+        F.sum("n").alias("trips"))
+    hours = zones.where("ntacode is not null").select("ntacode").distinct().select(
+        "ntacode", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("start_hour"))
+    return hours.join(counts, ["ntacode", "start_hour"], "left").select(
+        "ntacode", "start_hour", F.coalesce("trips", F.lit(0)).alias("trips"))
+
+
 def rank_stations(zone_trips: DataFrame, count_col: str = "trips") -> DataFrame:
     """Dense rank by trips within each zone, busiest first, as ``int``."""
     w = Window.partitionBy("ntacode").orderBy(F.desc(count_col))

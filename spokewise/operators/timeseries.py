@@ -122,6 +122,24 @@ def profile_from_series(series: DataFrame, hour_col: str = "start_hour") -> Data
             .agg(F.sum("counts").cast("bigint").alias("counts")))
 
 
+def return_imbalance(trips: DataFrame, keys: DataFrame) -> DataFrame:
+    """``short_name, hour, trips_ended, trips_started, imbalance``, 24 rows per station.
+
+    Each end of a trip counts by itself, in its own hour. Both ends come from one
+    scan and are counted before they meet the stations.
+    """
+    ends = F.array(*[F.struct(F.col(f"{end}_station_id").alias("short_name"), F.hour(time).alias("hour"),
+                              F.lit(end == "start").alias("starts"))
+                     for end, time in (("start", "started_at"), ("end", "ended_at"))])
+    counts = trips.select(F.explode(ends).alias("e")).select("e.*").groupBy("short_name", "hour").agg(
+        F.count_if(~F.col("starts")).alias("ended"), F.count_if("starts").alias("started"))
+    hours = keys.select("short_name", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    ended, started = (F.coalesce(name, F.lit(0)) for name in ("ended", "started"))
+    return hours.join(counts, ["short_name", "hour"], "left").select(
+        "short_name", "hour", ended.alias("trips_ended"), started.alias("trips_started"),
+        (ended - started).alias("imbalance"))
+
+
 def hourly_mean(week_profile: DataFrame) -> DataFrame:
     """Mean of the weekday totals per station and hour, to one decimal.
 

@@ -10,7 +10,7 @@ import re
 import uuid
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import clean_names
@@ -189,3 +189,70 @@ def enriched_trips(prepared: DataFrame, keys: DataFrame) -> DataFrame:
     df = join_start_station(prepared, keys, "start_station_id", "start_short_name")
     df = join_start_station(df, keys, "stop_station_id", "stop_short_name")
     return df.select(*ENRICHED_COLUMNS)
+
+
+def trip_times(trips: DataFrame, keys: DataFrame) -> DataFrame:
+    """``start_short_name, stop_short_name, trips, median_seconds`` over trips between current stations.
+
+    The median is exact. Trips of equal length are counted first, so a busy pair
+    of stations reaches its window as one row per length.
+    """
+    ends = trips.where(F.col("ended_at") >= F.col("started_at"))
+    ends = join_start_station(ends, keys, "start_station_id", "start_short_name")
+    ends = join_start_station(ends, keys, "end_station_id", "stop_short_name")
+    took = F.col("ended_at") - F.col("started_at")
+    seconds = sum((F.extract(F.lit(unit), took) * length for unit, length in
+                   (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60))), F.extract(F.lit("SECOND"), took))
+    pair = ["start_short_name", "stop_short_name"]
+    lengths = ends.dropna(subset=pair).groupBy(*pair, seconds.alias("seconds")).agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*pair).orderBy("seconds"))
+    total = F.sum("n").over(Window.partitionBy(*pair))
+    placed = lengths.withColumns({"upto": upto, "total": total})
+
+    def holds(place: Column) -> Column:
+        return ((F.col("upto") >= place) & (F.col("upto") - F.col("n") < place)).cast("int")
+
+    middle = holds(F.floor((F.col("total") + 1) / 2)) + holds(F.floor(F.col("total") / 2) + 1)
+    return placed.groupBy(*pair).agg(F.sum("n").alias("trips"),
+                                     (F.sum(F.col("seconds") * middle).cast("double") / 2).alias("median_seconds"))
+
+
+def quality_report(trips: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per archive: its trips, and how many are repeated, re-issued, late or unusable."""
+    rows = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = join_start_station(rows, keys, "start_station_id", "known_start")
+    rows = join_start_station(rows, keys, "end_station_id", "known_end")
+
+    def having(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    no_start, no_end = F.col("start_station_id").isNull(), F.col("end_station_id").isNull()
+    month = archive_month(F.col("archive"))
+    report = rows.groupBy("archive").agg(
+        F.sum("n").alias("trips"), F.sum(F.col("n") - 1).alias("repeated"),
+        F.when(F.max(month).isNotNull(), having(F.trunc("started_at", "month") < month)).alias("late"),
+        having(no_start).alias("no_start"), having(no_end).alias("no_end"),
+        having(~no_start & F.col("known_start").isNull()).alias("unknown_start"),
+        having(~no_end & F.col("known_end").isNull()).alias("unknown_end"),
+        having(F.col("ended_at") < F.col("started_at")).alias("backwards"))
+    # A ride id has at most one row per archive here.
+    ids = trips.where("ride_id is not null").groupBy("ride_id", "archive").agg(F.count(F.lit(1)).alias("n"))
+    twice = ids.groupBy("ride_id").agg(F.collect_list(F.struct("archive", "n")).alias("places")).where(F.size("places") > 1)
+    reissued = twice.select(F.explode("places").alias("p")).groupBy(F.col("p.archive").alias("_archive")).agg(
+        F.sum("p.n").alias("reissued"))
+    return report.join(reissued, F.col("archive").eqNullSafe(F.col("_archive")), "left").select(
+        "archive", "trips", "repeated", F.coalesce("reissued", F.lit(0)).alias("reissued"), "late", "no_start",
+        "no_end", "unknown_start", "unknown_end", "backwards")
+
+
+def select_archives(rows: DataFrame, archive_col: str, first: str | None = None, last: str | None = None,
+                    system: str | None = None) -> DataFrame:
+    """Rows of the archive months ``first``..``last`` of a system; whatever is None does not limit."""
+    month, bounds = archive_month(F.col(archive_col)), [text and parse_month(text) for text in (first, last)]
+    if all(bounds) and bounds[1] < bounds[0]:
+        raise ValueError(f"month range {first}..{last} is reversed")
+    if first:
+        rows = rows.where(month >= F.lit(bounds[0]))
+    if last:
+        rows = rows.where(month <= F.lit(bounds[1]))
+    return rows if system is None else rows.where(archive_system(F.col(archive_col)) == system)

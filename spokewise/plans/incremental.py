@@ -1,38 +1,38 @@
 """An hourly profile kept up to date one archive month at a time.
 
-Merging a month reads only that month's trips (archive names carry the
-month, so the scan skips the rest) and saves its partial counts: per station
-and hour of day the trip count and the first and last start time. The state
-table is partitioned by month and written with dynamic partition overwrite,
-so merging the same month again replaces its partition instead of adding to
-it. The profile is rebuilt from the summed state, which is at most 24 rows
-per station and month, never from the trips: a month that fills hours
-between a station's earlier and later trips widens its span, and the zero
-hours follow from the merged first and last times.
+Merging months reads their trips once and saves partial counts: per month,
+station id and hour of day the trip count and the first and last start time.
+The state table is partitioned by month and written with dynamic partition
+overwrite, so merging a month again replaces its partition instead of adding to
+it. The state covers every station id; the current stations are picked when the
+profile is built, so it follows the station feed as stations open and close.
+The profile comes from the summed state, at most 24 rows per station and
+month, never from the trips: a month that fills hours between a station's
+earlier and later trips widens its span, and the zero hours follow from the
+merged first and last times.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import timeseries as ts
+from spokewise.operators.joins import bounded_broadcast
 from spokewise.operators.trips import archive_yyyymm
+from spokewise.session import child_folders
 
 STATE_SCHEMA = ("short_name string, slot int, n bigint, lo timestamp_ntz, hi timestamp_ntz, "
                 "month int")
 
 
-def _month(archive_col: str = "archive") -> Column:
+def archive_month(archive_col: str = "archive") -> Column:
     """The archive month as YYYYMM; 0 for archives whose name has none."""
     return F.coalesce(archive_yyyymm(F.col(archive_col)), F.lit(0))
 
 
-def archive_month_filter(month: int, archive_col: str = "archive") -> Column:
-    """Rows of archive month ``month`` (YYYYMM, or 0 for none) of any system."""
-    return _month(archive_col) == month
-
-
 class HourlyProfileState:
     """Per-month partial counts under ``folder``; the profile is derived from them."""
 
@@ -40,34 +40,33 @@ class HourlyProfileState:
         self.spark = spark
         self.path = f"{folder.rstrip('/')}/hourly_profile_state"
 
-    def merge_month(self, trips: DataFrame, keys: DataFrame, month: int) -> None:
-        month_trips = trips.where(archive_month_filter(month))
-        parts = ts.slot_counts(ts.matched_trips(month_trips, keys), ["short_name"], F.hour("ts"))
-        (parts.withColumn("slot", F.col("slot").cast("int"))
-         .withColumn("month", F.lit(month))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.path))
+    def months(self) -> list[int]:
+        """The months merged so far."""
+        return sorted(int(name.removeprefix("month=")) for name in child_folders(self.spark, self.path)
+                      if name.startswith("month="))
+
+    def merge(self, trips: DataFrame, again: Collection[int] = ()) -> None:
+        """Merge the months of ``trips`` that are new, and those of ``again``."""
+        done = sorted(set(self.months()) - set(again))
+        new = trips.where(F.col("start_station_id").isNotNull()).select(
+            F.col("start_station_id").alias("short_name"), F.col("started_at").alias("ts"),
+            archive_month().alias("month")).where(~F.col("month").isin(done))
+        (ts.slot_counts(new, ["month", "short_name"], F.hour("ts").cast("int"))
+         .repartition("month", "short_name").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.path))
 
     def state(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return self.spark.createDataFrame([], STATE_SCHEMA)
-            raise
-
-    def profile(self) -> DataFrame:
-        merged = ts.merge_slot_counts(self.state(), ["short_name"])
-        prof = ts.expand_slots(merged, ["short_name"], 24)
+        if not self.months():
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.path)
+
+    def profile(self, keys: DataFrame) -> DataFrame:
+        """The hourly profile of the stations in ``keys``."""
+        known = self.state().join(bounded_broadcast(keys), "short_name", "left_semi")
+        prof = ts.expand_slots(ts.merge_slot_counts(known, ["short_name"]), ["short_name"], 24)
         return prof.select("short_name", F.col("slot").cast("int").alias("start_hour"), "counts")
 
-    def publish(self, out_path: str) -> DataFrame:
+    def publish(self, keys: DataFrame, out_path: str) -> DataFrame:
         """Write the current profile as the serving table copy and read it back."""
-        self.profile().write.mode("overwrite").parquet(out_path)
+        self.profile(keys).write.mode("overwrite").parquet(out_path)
         return self.spark.read.parquet(out_path)
-
-
-def archive_months(trips: DataFrame) -> list[int]:
-    """The archive months present, oldest first (one small row per month)."""
-    months = trips.select(_month().alias("m")).distinct()
-    return sorted(r.m for r in months.collect())

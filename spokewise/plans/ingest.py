@@ -2,22 +2,19 @@
 
 The landing folder holds Parquet tables:
 
-* ``trips``         current-layout trips, partitioned by ``archive`` (the path)
-* ``legacy_trips``  old-layout trips, partitioned by ``archive``
+* ``trips``         current-layout trips, partitioned by ``run`` and ``archive`` (the path)
+* ``legacy_trips``  old-layout trips, partitioned alike
 * ``quarantine``    lines whose start or end time is empty or does not parse
 * ``load_log``      one row per load attempt: committed or failed
-* ``staging``       the unpacked records of each run, written once
 
 An archive version (path, modification_time) counts as loaded when the log
 has a committed row for the path whose version (or, for rows without one,
-whose finish time) is at or after the modification time. Only the newest
-upload of a path is considered. Trips, old-layout trips and quarantined
-lines are written with dynamic partition overwrite per archive, so loading a
-corrected upload replaces the rows of the earlier one, and a rerun after a
-stop writes the same partitions again instead of adding rows. The log rows
-are appended only after the data is written. The landing folder belongs to
-these jobs: replacing an archive's partitions is how a corrected upload or a
-rerun takes effect.
+whose finish time) is at or after the modification time.
+
+Every run writes under its own ``run`` and appends its log rows last. Readers
+take the rows of an archive's newest committed run only. So a corrected upload
+replaces all rows of the earlier one, even if it has none of some kind, and what
+a stopped run left behind is never read.
 """
 
 from __future__ import annotations
@@ -29,14 +26,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import bounded_broadcast
+from spokewise.operators.joins import bounded_broadcast, materialize
 from spokewise.operators.ordering import with_position
-from spokewise.session import path_exists
+from spokewise.session import path_exists, remove_folder
 from spokewise.sources import archives as ar
 from spokewise.sources import trip_csv as tc
 
 LOG_SCHEMA = ("load_id bigint, archive string, started_at timestamp_ntz, "
-              "finished_at timestamp_ntz, status string, version timestamp_ntz")
+              "finished_at timestamp_ntz, status string, version timestamp_ntz, run string")
+TRIP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in tc.TRIP_COLUMNS)
+LEGACY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in tc.LEGACY_COLUMNS)
+QUARANTINE_SCHEMA = "member string, row_number bigint, fields map<string,string>, reason string"
 
 
 class LandingFolder:
@@ -58,27 +58,47 @@ class LandingFolder:
     def load_log(self) -> DataFrame:
         return self.read("load_log", LOG_SCHEMA)
 
-    def trips(self) -> DataFrame:
-        cols = ", ".join(f"{n} {t}" for n, t in tc.TRIP_COLUMNS)
-        return self.read("trips", f"{cols}, archive string")
+    def trips(self, run: str | None = None) -> DataFrame:
+        return self._current("trips", TRIP_SCHEMA, run)
+
+    def legacy_trips(self) -> DataFrame:
+        return self._current("legacy_trips", LEGACY_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        return self._current("quarantine", QUARANTINE_SCHEMA)
+
+    def _current(self, table: str, schema: str, run: str | None = None) -> DataFrame:
+        """Rows of each archive's newest committed run; only those of ``run`` if given."""
+        newest = F.max(F.struct("version", "load_id", "run")).alias("newest")
+        valid = (self.load_log().where("status = 'committed'").groupBy("archive").agg(newest)
+                 .select("archive", "newest.run"))
+        if run is not None:
+            valid = valid.where(F.col("run") == run)
+        rows = self.read(table, f"{schema}, run string, archive string")
+        return rows.join(bounded_broadcast(valid), ["run", "archive"], "left_semi").drop("run")
 
 
 def _with_version(log: DataFrame) -> DataFrame:
-    if "version" not in log.columns:
-        log = log.withColumn("version", F.lit(None).cast("timestamp_ntz"))
-    return log.select("load_id", "archive", "started_at", "finished_at", "status", "version")
+    missing = {name: F.lit(None).cast(kind) for name, kind in (("version", "timestamp_ntz"), ("run", "string"))
+               if name not in log.columns}
+    return log.withColumns(missing).select("load_id", "archive", "started_at", "finished_at", "status",
+                                           "version", "run")
+
 
+def pending_archives(archives: DataFrame, load_log: DataFrame, every_version: bool = False) -> DataFrame:
+    """``path, modification_time, length`` of newest uploads not yet loaded.
 
-def pending_archives(archives: DataFrame, load_log: DataFrame) -> DataFrame:
-    """``path, modification_time, length`` of newest uploads not yet loaded."""
-    latest = ar.latest_versions(archives)
+    With ``every_version`` all uploads newer than what is loaded are listed.
+    """
+    listed = (archives.select("path", "modification_time", "length").distinct() if every_version
+              else ar.latest_versions(archives))
     done = (_with_version(load_log)
             .where((F.col("status") == "committed") & F.col("finished_at").isNotNull())
-            .select(F.col("archive").alias("_done_path"),
-                    F.coalesce("version", "finished_at").alias("_done_at")))
-    cond = ((latest["path"] == done["_done_path"])
-            & (done["_done_at"] >= latest["modification_time"]))
-    return latest.join(done, cond, "left_anti")
+            .groupBy(F.col("archive").alias("_done_path"))
+            .agg(F.max(F.coalesce("version", "finished_at")).alias("_done_at")))
+    cond = ((listed["path"] == done["_done_path"])
+            & (done["_done_at"] >= listed["modification_time"]))
+    return listed.join(done, cond, "left_anti")
 
 
 @dataclass
@@ -87,63 +107,59 @@ class IngestResult:
     log_rows: DataFrame
 
 
-def _overwrite_by_archive(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive").parquet(path))
-
-
 def land_archives(archives: DataFrame, load_log: DataFrame, folder: str,
-                  now: datetime | None = None, spread: bool = False) -> IngestResult:
+                  now: datetime | None = None, spread: bool = False,
+                  latest_readable: bool = False) -> IngestResult:
     """Land the newest unloaded upload of every path; return what was landed.
 
-    ``spread`` is passed to :func:`sources.archives.zip_trip_scan`.
+    With ``latest_readable`` an upload that cannot be read gives way to the
+    newest one before it that can. ``spread`` is passed to
+    :func:`sources.archives.zip_trip_scan`.
     """
     spark = archives.sparkSession
     store = LandingFolder(spark, folder)
     started = now or datetime.now()
+    run = f"run-{uuid.uuid4().hex}"
     log = _with_version(load_log).unionByName(store.load_log())
-    pending = pending_archives(archives, log)
-    wanted = bounded_broadcast(pending.select("path", "modification_time"))
-    to_read = archives.join(wanted, ["path", "modification_time"], "left_semi")
+    pending = materialize(pending_archives(archives, log, latest_readable))
+    version = ["path", "modification_time"]
+    to_read = archives.join(bounded_broadcast(pending.select(*version)), version, "left_semi")
 
-    staging = f"{store.path('staging')}/run={uuid.uuid4().hex}"
-    ar.zip_trip_scan(to_read, spread).write.mode("overwrite").parquet(staging)
+    # Archives are unpacked once; the tables below all read the unpacked lines.
+    staging = f"{store.path('staging')}/{run}"
+    ar.zip_trip_scan(to_read, spread).write.parquet(staging)
     raw = spark.read.schema(ar.RAW_SCHEMA).parquet(staging)
+    problems = ar.unreadable_archives(raw).select(*version).distinct()
+    readable = pending.select(*version).join(problems, version, "left_anti")
+    chosen = materialize(readable.groupBy("path").agg(F.max("modification_time").alias("modification_time")))
+
+    def save(rows: DataFrame, table: str) -> None:
+        (rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", "archive")
+         .parquet(store.path(table)))
 
-    lines = ar.records(raw)
+    lines = ar.records(raw).join(bounded_broadcast(chosen), version, "left_semi")
     fields = F.col("fields")
     current = lines.where(tc.is_current_layout(fields)).select(
         *tc.current_trips(fields), F.col("path").alias("archive"), "member", "row_number", "fields")
     good = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
-    _overwrite_by_archive(current.where(good).drop("member", "row_number", "fields"),
-                          store.path("trips"))
-    quarantine = current.where(~good).select(
+    save(current.where(good).drop("member", "row_number", "fields"), "trips")
+    save(current.where(~good).select(
         "archive", "member", "row_number", "fields",
         F.when(F.col("started_at").isNull(), F.lit("start time empty or unparseable"))
-        .otherwise(F.lit("end time empty or unparseable")).alias("reason"))
-    _overwrite_by_archive(quarantine, store.path("quarantine"))
-    legacy = lines.where(tc.is_legacy_layout(fields)).select(
-        *tc.legacy_trips(fields), F.col("path").alias("archive"))
-    _overwrite_by_archive(legacy, store.path("legacy_trips"))
+        .otherwise(F.lit("end time empty or unparseable")).alias("reason")), "quarantine")
+    save(lines.where(tc.is_legacy_layout(fields)).select(
+        *tc.legacy_trips(fields), F.col("path").alias("archive")), "legacy_trips")
 
-    problems = ar.unreadable_archives(raw).select(F.col("path").alias("_bad")).distinct()
     finished = datetime.now() if now is None else now
-    attempts = (pending.join(problems, pending["path"] == problems["_bad"], "left")
-                .select(F.col("path").alias("archive"),
-                        F.lit(started).cast("timestamp_ntz").alias("started_at"),
-                        F.lit(finished).cast("timestamp_ntz").alias("finished_at"),
-                        F.when(F.col("_bad").isNotNull(), F.lit("failed"))
-                        .otherwise(F.lit("committed")).alias("status"),
-                        F.col("modification_time").alias("version")))
+    tried = problems.withColumn("status", F.lit("failed")).unionByName(
+        chosen.withColumn("status", F.lit("committed")))
+    attempts = tried.select(F.col("path").alias("archive"),
+                            F.lit(started).cast("timestamp_ntz").alias("started_at"),
+                            F.lit(finished).cast("timestamp_ntz").alias("finished_at"), "status",
+                            F.col("modification_time").alias("version"), F.lit(run).alias("run"))
     first_id = (log.agg(F.max("load_id")).first()[0] or 0)
-    numbered = with_position(attempts, [F.asc("archive")], "n")
-    log_rows = numbered.select((F.lit(first_id) + F.col("n")).alias("load_id"), "archive",
-                               "started_at", "finished_at", "status", "version")
-    log_rows.write.mode("append").parquet(store.path("load_log"))
-
-    committed = store.load_log().where(
-        (F.col("finished_at") == F.lit(finished).cast("timestamp_ntz"))
-        & (F.col("status") == "committed")).select(F.col("archive").alias("_landed"))
-    landed = store.trips().join(bounded_broadcast(committed.distinct()),
-                                F.col("archive") == F.col("_landed"), "left_semi")
-    return IngestResult(landed, log_rows)
+    numbered = with_position(attempts, [F.asc("archive"), F.asc("version")], "n")
+    numbered.select((F.lit(first_id) + F.col("n")).alias("load_id"), "archive", "started_at", "finished_at",
+                    "status", "version", "run").write.mode("append").parquet(store.path("load_log"))
+    remove_folder(spark, staging)
+    return IngestResult(store.trips(run), store.load_log().where(F.col("run") == run))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import bounded_broadcast
+from spokewise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
 
 RECORDS = "array<struct<start_hour:int,counts:bigint>>"
 
@@ -26,7 +26,9 @@ def serve_lookups(lookups: DataFrame, profile: DataFrame) -> DataFrame:
     """
     per_station = (profile.groupBy(F.col("short_name").alias("_name"))
                    .agg(F.collect_list(F.struct("start_hour", "counts")).alias("_records")))
-    answers = bounded_broadcast(per_station)
+    # Stored before its size is checked, so the trips are read once. A row weighs
+    # as much as the 24 records it holds.
+    answers = bounded_broadcast(materialize(per_station), DEFAULT_BROADCAST_ROWS // 24)
     joined = lookups.join(answers, lookups["short_name"] == answers["_name"], "left")
     missing = F.col("short_name").isNull()
     return joined.select(

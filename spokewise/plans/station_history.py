@@ -26,9 +26,12 @@ TABLE_COLUMNS = ["station_id", *ATTRIBUTES, "first_seen", "last_seen", "active"]
 def snapshot_members(feed: DataFrame) -> DataFrame:
     """One row per station and snapshot (``last_updated``) listing it."""
     elements = feed.select("last_updated", F.explode("data.stations").alias("s"))
-    latest = F.max(F.struct(*[F.col(f"s.{a}").alias(a) for a in ATTRIBUTES]))
-    return (elements.groupBy("last_updated", F.col("s.station_id").alias("station_id"))
-            .agg(latest.alias("a"))
+    return greatest_members(elements.select("last_updated", "s.station_id", *[f"s.{a}" for a in ATTRIBUTES]))
+
+
+def greatest_members(rows: DataFrame) -> DataFrame:
+    """One row per station and snapshot: the greatest attributes listed."""
+    return (rows.groupBy("last_updated", "station_id").agg(F.max(F.struct(*ATTRIBUTES)).alias("a"))
             .select("station_id", "last_updated", *[F.col(f"a.{a}").alias(a) for a in ATTRIBUTES]))
 
 
@@ -50,17 +53,17 @@ def merge_snapshots(feed: DataFrame, table: DataFrame | None = None) -> DataFram
     return merged.withColumn("active", F.col("last_seen") == newest).select(*TABLE_COLUMNS)
 
 
-def station_history(feed: DataFrame) -> DataFrame:
+def station_history(members: DataFrame) -> DataFrame:
     """``station_id, valid_from, valid_to`` and attributes per unchanged stretch.
 
     A stretch is a maximal run of consecutive snapshots listing the station
     with equal attributes; ``valid_to`` is the next snapshot after the run,
     null when the run reaches the newest snapshot. Leaving and returning
-    starts a new stretch.
+    starts a new stretch. ``members`` is what :func:`snapshot_members` returns.
     """
-    snaps = with_position(feed.select("last_updated").distinct(), [F.asc("last_updated")], "idx")
+    snaps = with_position(members.select("last_updated").distinct(), [F.asc("last_updated")], "idx")
     snaps = bounded_broadcast(snaps)
-    members = snapshot_members(feed).join(snaps, "last_updated", "inner")
+    members = members.join(snaps, "last_updated", "inner")
     run = Window.partitionBy("station_id", *ATTRIBUTES).orderBy("idx")
     islands = members.withColumn("run", F.col("idx") - F.row_number().over(run))
     versions = (islands.groupBy("station_id", *ATTRIBUTES, "run")

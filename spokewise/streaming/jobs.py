@@ -43,13 +43,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER, ROCKSDB)
 
 
-def read_trip_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def read_trip_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1000) -> DataFrame:
     """Trips from Parquet files as they land, ``files_per_trigger`` per micro-batch."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
 
 
-def read_archive_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def read_archive_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1000) -> DataFrame:
     """ZIP archives as they land, oldest modification time first.
 
     ``path`` is the file name, the archive's identity across re-uploads.
@@ -149,10 +149,10 @@ def station_counts_stream(trips: DataFrame, keys: DataFrame, station_zones: Data
 
 
 def archive_ingest_stream(archives: DataFrame, folder: str, checkpoint: str,
-                          once: bool = True) -> StreamingQuery:
+                          once: bool = True, spread: bool = False) -> StreamingQuery:
     """Land archives as they arrive into the landing folder of :mod:`plans.ingest`.
 
-    Each micro-batch lands the newest version of each path it holds unless a
+    Each micro-batch lands the newest readable version of each path it holds unless a
     version at least as new is already landed; a later upload of a path
     replaces the rows of the earlier one, unreadable files are logged as
     failed, and old-layout rows go to the legacy trips table.
@@ -161,7 +161,7 @@ def archive_ingest_stream(archives: DataFrame, folder: str, checkpoint: str,
     no_log = spark.createDataFrame([], ingest.LOG_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ingest.land_archives(batch, no_log, folder)
+        ingest.land_archives(batch, no_log, folder, spread=spread, latest_readable=True)
 
     writer = (archives.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")

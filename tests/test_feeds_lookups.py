@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.jobs import feeds, lookups, profiles
 from spokewise.plans import station_history as sh
-from spokewise.plans.incremental import HourlyProfileState, archive_months
+from spokewise.plans.incremental import HourlyProfileState, archive_month
 from spokewise.session import run_folder
 from spokewise.sources.tables import TableSet
 
@@ -95,11 +95,28 @@ def test_serve_lookups(spark, request, scale):
 
 def test_incremental_profile_equals_full_and_repeats_change_nothing(spark, sf001):
     tables = TableSet(spark, sf001)
-    keys = profiles.current_keys(tables)
+    keys, rides = profiles.current_keys(tables), tables.rides()
     state = HourlyProfileState(spark, run_folder(spark, "test-incremental"))
-    rides = tables.rides()
-    months = archive_months(rides)
-    for m in months:
-        state.merge_month(rides, keys, m)
-    state.merge_month(rides, keys, months[len(months) // 2])
-    assert_same_rows(state.profile(), profiles.hourly_profile(spark, sf001).collect())
+    state.merge(rides.where(archive_month() < 202201))
+    early = state.months()
+    state.merge(rides)
+    assert early and early == [month for month in state.months() if month < 202201]
+    state.merge(rides, again=state.months()[3:5])
+    state.merge(rides.limit(0))
+    want = profiles.hourly_profile(spark, sf001).collect()
+    assert_same_rows(state.profile(keys), want)
+    # The stations may change after a month was merged.
+    some = keys.where("short_name < '4'")
+    assert_same_rows(state.profile(some), [r for r in want if r.short_name < "4"])
+
+
+def test_kept_state_takes_new_snapshots_alone(spark, sf001):
+    feed = TableSet(spark, sf001).station_feed()
+    folder = run_folder(spark, "test-snapshots")
+    newest = feed.agg(F.max("last_updated")).first()[0]
+    for part, rows in (("old", feed.where(F.col("last_updated") < newest)), ("new", feed.where(F.col("last_updated") == newest))):
+        rows.write.parquet(f"{folder}/{part}/station_feed.parquet")
+    for job in (feeds.refresh_stations, feeds.station_history):
+        for part in ("old", "new", "new"):
+            got = job(spark, f"{folder}/{part}", state_dir=f"{folder}/state")
+        assert_same_rows(got, job(spark, sf001).collect())

@@ -10,7 +10,7 @@ from spokewise.jobs.reference_sql import jobs_with_reference_sql, reference_sql
 
 from conftest import assert_same_rows, duck_rows
 
-JOB_MODULES = ["profiles", "stations", "ranking", "trips", "archives", "feeds", "lookups", "batch"]
+JOB_MODULES = ["profiles", "stations", "ranking", "trips", "archives", "feeds", "lookups", "batch", "streams"]
 
 
 def job_function(name):

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from spokewise.operators import trips as tr
-from spokewise.plans.incremental import archive_month_filter, archive_months
+from spokewise.plans.incremental import archive_month
 from spokewise.sources import archives, trip_csv
 
 
@@ -47,6 +47,4 @@ def test_damaged_archives_fail_alone(spark):
 def test_any_system_and_archives_without_a_month(spark):
     table = spark.createDataFrame([("202201-tripdata-1.csv.zip",), ("XX-202201-tripdata-1.csv.zip",), ("upload.zip",)], "archive string")
     assert [r.archive for r in tr.month_range_scan(table, "2022-01", "2022-01", "XX").collect()] == ["XX-202201-tripdata-1.csv.zip"]
-    months = archive_months(table)
-    assert months == [0, 202201]
-    assert sum(table.where(archive_month_filter(month)).count() for month in months) == 3
+    assert sorted(r[0] for r in table.select(archive_month()).collect()) == [0, 202201, 202201]
