@@ -20,9 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.llm.samples import hash_sample
 from spokewise.operators.joins import bounded_broadcast
 
 DIMENSIONS = 1024
@@ -94,11 +95,8 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           sample_per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, np.ndarray]:
     """A prototype for each language of ``docs``; rows without a language are passed over."""
-    known = docs.select(F.col(id_col).alias("chosen"), F.col(lang_col).alias("spoken")).where(
-        "chosen is not null and spoken is not null")
-    first = Window.partitionBy("spoken").orderBy(F.xxhash64("chosen"), "chosen")
-    sample = known.withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample_per_language)
-    sample = bounded_broadcast(sample.select("chosen", "spoken").distinct())
+    known = docs.select(F.col(id_col).alias("chosen"), F.col(lang_col).alias("spoken"))
+    sample = bounded_broadcast(hash_sample(known, "chosen", "spoken", sample_per_language))
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.llm.samples import hash_sample
+
 #: Rows of each kind that a model is fitted on at most, chosen by hash.
 SAMPLE_ROWS = 20_000
 CHARACTER_KINDS = [
@@ -112,12 +114,9 @@ def learn(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     by a hash of the id; only they are read in full and only their features
     reach the driver.
     """
-    def chosen(ids: DataFrame, good: bool) -> DataFrame:
-        ids = ids.select(F.col(id_col).alias("chosen")).where("chosen is not null")
-        return ids.orderBy(F.xxhash64("chosen", F.lit(good)), "chosen").limit(sample_rows).distinct().withColumn(
-            "good", F.lit(good))
-
-    sample = F.broadcast(chosen(trusted, True).unionByName(chosen(docs, False)))
+    candidates = [ids.select(F.col(id_col).alias("chosen"), F.lit(good).alias("good"))
+                  for ids, good in ((trusted, True), (docs, False))]
+    sample = F.broadcast(hash_sample(candidates[0].unionByName(candidates[1]), "chosen", "good", sample_rows))
 
     @F.pandas_udf("array<double>")
     def described(texts: pd.Series) -> pd.Series:
