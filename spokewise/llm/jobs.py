@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import exact_dedup, language, mixing, piece_counts, piece_model, pieces, quality, simhash, token_files, topk
+from spokewise.llm import (
+    exact_dedup, language, mixing, packing, piece_counts, piece_model, pieces, quality, signature_search, simhash,
+    token_files, topk)
 from spokewise.session import run_folder
 
 
@@ -93,3 +95,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mixing.mix_plan(_table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs, index = _table(spark, tables_dir, "documents"), f"{run_folder(spark, 'signatures')}/blocks"
+    signature_search.build(docs, index)
+    return signature_search.search(docs, index, _table(spark, tables_dir, "benchmark"), k=20)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each document's tokens go in sequences of 2048."""
+    with open(tokenizer_path or _tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        return packing.pack_documents(_table(spark, tables_dir, "documents"), file.read(), capacity=2048)

@@ -21,13 +21,17 @@ from types import SimpleNamespace
 
 import ahocorasick
 
+from spokewise.llm.word_cache import new_cache, recall
+
 SPACE = "▁"
 #: A space belongs to the word after it. No piece spans the end of a word.
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+LETTER = re.compile(r"[^\W\d_]")
+#: For models without a piece that joins letters to anything but a space before them.
+LETTERS_APART = re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:(?!{SPACE})[\W\d_])+)|{SPACE}+")
 #: Added to the worst score for a character that no piece covers.
 UNKNOWN_PENALTY = 10
-CACHE_ENTRIES = 200_000
-CACHED_CHARS = 64
+JOINS_KEPT = 500_000
 
 
 def read(path: str) -> SimpleNamespace:
@@ -48,6 +52,8 @@ def from_proto(proto) -> SimpleNamespace:
     if any(p.type == kinds.USER_DEFINED or SPACE in p.piece.lstrip(SPACE) for p in proto.pieces):
         raise ValueError("pieces set by users and pieces of several words are not supported")
     scores = {p.piece: p.score for p in proto.pieces if p.type == kinds.NORMAL}
+    mixed = any(a != SPACE and bool(LETTER.match(a)) != bool(LETTER.match(b)) for piece in scores for a, b in pairwise(piece))
+    spelled = any(p.type == kinds.BYTE for p in proto.pieces)
     automaton = ahocorasick.Automaton()
     for i, p in enumerate(proto.pieces):
         if p.type == kinds.NORMAL:
@@ -61,12 +67,14 @@ def from_proto(proto) -> SimpleNamespace:
         scores=scores, score_of=[p.score for p in proto.pieces], unknown_score=min(scores.values()) - UNKNOWN_PENALTY, automaton=automaton,
         unigram=proto.trainer_spec.model_type == proto.trainer_spec.UNIGRAM,
         prefix=SPACE if rules.add_dummy_prefix else "",
+        # Without byte pieces a run of unknown characters is one id, whatever they are.
+        word_pattern=LETTERS_APART if spelled and not mixed else WORDS,
         # Filled by the workers; what is broadcast stays with a worker between tasks.
         words={}, joins={})
 
 
 def words(text: str, model: SimpleNamespace) -> list[str]:
-    return WORDS.findall(model.prefix + text.replace(" ", SPACE)) if text else []
+    return model.word_pattern.findall(model.prefix + text.replace(" ", SPACE)) if text else []
 
 
 def ending_pieces(word: str, model: SimpleNamespace) -> Iterable[tuple[int, tuple[int, int]]]:
@@ -94,7 +102,7 @@ def merged(text: str, scores: dict[str, float]) -> list[str]:
 
 def stay_apart(left: int, right: int, model: SimpleNamespace) -> bool:
     """Whether merges leave these two pieces side by side; notes it in model.joins."""
-    if len(model.joins) >= CACHE_ENTRIES:
+    if len(model.joins) >= JOINS_KEPT:
         model.joins.clear()
     parts = [chr(-1 - piece) if piece < 0 else model.pieces[piece] for piece in (left, right)]
     known = model.joins[(left << 32) + right] = merged("".join(parts), model.scores) == parts
@@ -102,13 +110,6 @@ def stay_apart(left: int, right: int, model: SimpleNamespace) -> bool:
 
 
 def remember(word_list: list[str], model: SimpleNamespace, compute) -> dict:
-    """What ``compute`` says of each of ``word_list``; kept in model.words, but for long words."""
-    cache = model.words.setdefault(compute.__name__, {})
-    if len(cache) >= CACHE_ENTRIES:
-        cache.clear()
-    new = set(word_list).difference(cache)
-    long = {word: compute(word, model) for word in new if len(word) > CACHED_CHARS}
-    for word in new:
-        if word not in long:
-            cache[word] = compute(word, model)
-    return {**{word: cache[word] for word in set(word_list) if word not in long}, **long} if long else cache
+    """What ``compute`` says of each of ``word_list``; the worker keeps it for later texts."""
+    cache = model.words.setdefault(compute.__name__, new_cache())
+    return recall(cache, word_list, lambda new: {word: compute(word, model) for word in new})

@@ -20,6 +20,7 @@ their text. An empty table gives no block. Other columns are left out.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -33,8 +34,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokewise.llm.word_cache import new_cache, recall
+
 BLOCK_TOKENS = 1_000_000
-ROUNDS = 8
 #: A pair gets a symbol if it is replaced so often in a block.
 FREQUENT = 8
 COUNTER_BITS = 21
@@ -43,8 +45,6 @@ COUNTER_BITS = 21
 #: kinds is left to the tokenizer.
 PIECES = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
-CACHE_ENTRIES = 200_000
-CACHED_CHARS = 64
 PIECES_AT_ONCE = 1_000
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<{id}>, doc_ends array<long>, n_tokens long, base long, "
                 "rules binary, lengths binary, symbols binary")
@@ -55,13 +55,11 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
     A round counts all pairs, replaces those that are more frequent than both
     pairs they overlap with, and gives a symbol to each pair replaced often
-    enough. Counting is by hash; the symbols are by the pairs themselves.
+    enough. Rounds go on until no pair is. Counting is by hash; the symbols are by the pairs themselves.
     """
     symbols = ids.astype(np.uint64)
     rules, lengths = [np.zeros((0, 2), np.uint64)], np.ones(0, np.int64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2 * FREQUENT:
-            break
+    while len(symbols) >= 2 * FREQUENT:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         spots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
         often = np.bincount(spots, minlength=1 << COUNTER_BITS)[spots]
@@ -108,6 +106,19 @@ def decode(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: in
     return out[skipped:skipped + stop - start].astype("<u4")
 
 
+def new_state(tokenizer_json: str) -> SimpleNamespace:
+    """What `encode` needs, to be broadcast; a worker loads the tokenizer when it first needs it.
+
+    Only a tokenizer that splits words at white space and takes the text as it
+    is may get a text in pieces; any other gets whole texts.
+    """
+    rules = json.loads(tokenizer_json)
+    split = rules.get("pre_tokenizer") or {}
+    cuts = (rules.get("normalizer") is None and split.get("type") == "ByteLevel"
+            and split.get("use_regex", True) and not split.get("add_prefix_space", True))
+    return SimpleNamespace(json=tokenizer_json, cuts=cuts, tokenizer=None, known=new_cache())
+
+
 def start_tokenizer(state: SimpleNamespace) -> None:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
@@ -143,17 +154,10 @@ def encode(text: str, state: SimpleNamespace) -> bytes:
     """The tokenizer's ids of a text as little-endian 32-bit integers."""
     if state.tokenizer is None:
         start_tokenizer(state)
-    if OTHER_SPACE.search(text):
+    if not state.cuts or OTHER_SPACE.search(text):
         return np.array(state.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    found, known = PIECES.findall(text), state.known
-    if len(known) > CACHE_ENTRIES:
-        known.clear()
-    new = list(set(found).difference(known))
-    if new:
-        ids = encode_pieces(new, state)
-        if max(map(len, new)) > CACHED_CHARS:
-            return b"".join([ids[piece] if piece in ids else known[piece] for piece in found])
-        known.update(ids)
+    found = PIECES.findall(text)
+    known = recall(state.known, found, lambda new: encode_pieces(new, state))
     return b"".join([known[piece] for piece in found])
 
 
@@ -163,7 +167,7 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0, id_c
     from tokenizers import Tokenizer
 
     base = max(end_id + 1, Tokenizer.from_str(tokenizer_json).get_vocab_size())
-    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(json=tokenizer_json, tokenizer=None, known={}))
+    shared = docs.sparkSession.sparkContext.broadcast(new_state(tokenizer_json))
     end = np.array([end_id], "<u4").tobytes()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()

@@ -117,7 +117,7 @@ def test_pieces_of_text_give_the_same_ids():
     from tokenizers import Tokenizer
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        state = SimpleNamespace(json=file.read(), tokenizer=None, known={})
+        state = token_files.new_state(file.read())
     library = Tokenizer.from_str(state.json)
 
     @settings(max_examples=300, deadline=None)
