@@ -30,9 +30,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     counts = sorted((r[0], r[1]) for r in ids.groupBy(part.alias("p")).count().collect())
     starts = [0] + list(accumulate(n for _, n in counts))[:-1]
     offsets = df.sparkSession.createDataFrame(
-        [(p, s) for (p, _), s in zip(counts, starts)], "p long, start long")
+        [(p, s) for (p, _), s in zip(counts, starts)], "_part long, _start long")
     within = F.col("_row_id").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
-    out = ids.join(F.broadcast(offsets), part == offsets["p"], "inner")
+    out = ids.join(F.broadcast(offsets), part == offsets["_part"], "inner")
     # Rows stay in their range-sorted partitions; the position column carries
     # the order, so no second sort is needed.
-    return out.withColumn(name, F.col("start") + within + 1).drop("_row_id", "p", "start")
+    return out.withColumn(name, F.col("_start") + within + 1).drop("_row_id", "_part", "_start")
