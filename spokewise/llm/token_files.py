@@ -40,10 +40,10 @@ BLOCK_TOKENS = 1_000_000
 #: A pair gets a symbol if it is replaced so often in a block.
 FREQUENT = 8
 COUNTER_BITS = 21
-#: The tokenizer never joins text across the start of white space, so text can
-#: be cut there and the ids of a piece kept. Other white space than these four
-#: kinds is left to the tokenizer.
-PIECES = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+#: The tokenizer never joins text across the start of white space, nor letters to
+#: the punctuation after them, so text can be cut there and the ids of a piece
+#: kept. Other white space than these four kinds is left to the tokenizer.
+PIECES = re.compile(r"[ \t\n\r]*(?:[^\W\d_]++(?=[.,;:!?])|[^ \t\n\r]+)|[ \t\n\r]+")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 PIECES_AT_ONCE = 1_000
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<{id}>, doc_ends array<long>, n_tokens long, base long, "
