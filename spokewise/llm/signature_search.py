@@ -47,7 +47,8 @@ BLOCK_ROWS = 2_048
 TERMS_REMEMBERED = 500_000
 #: Items searched for at once. Their terms are sent to every task.
 ITEMS_AT_ONCE = 2_000
-INDEX_SCHEMA = "doc_ids array<{id}>, sizes array<int>, width int, slices binary"
+#: copies: how many rows of the block have the same text and come before this one.
+INDEX_SCHEMA = "doc_ids array<{id}>, sizes array<int>, copies array<int>, width int, slices binary"
 
 
 def terms(text: bytes) -> list[bytes]:
@@ -127,18 +128,22 @@ def build(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "t
                 keys = sum(int((counts >= least).sum()) for least in LEVELS)
                 width = min(max(WIDTHS[0], 1 << (BITS_PER_KEY * keys - 1).bit_length()), WIDTHS[1])
                 held = blocks[width]
-                held.append((doc_id, int(counts.sum()), hashes, counts))
+                held.append((doc_id, int(counts.sum()), xxhash.xxh3_128_digest(text), hashes, counts))
                 if len(held) >= min(BLOCK_ROWS, max(8, BLOCK_BITS // width)):
                     yield block(blocks.pop(width), width, id_type)
         for width, held in blocks.items():
             yield block(held, width, id_type)
 
     def block(held: list[tuple], width: int, id_type: pa.DataType) -> pa.RecordBatch:
-        bits = slices([row[2:] for row in held], width)
+        held.sort(key=lambda row: row[0])
+        bits, seen, copies = slices([row[3:] for row in held], width), Counter(), []
+        for row in held:
+            copies.append(seen[row[2]])
+            seen[row[2]] += 1
         return pa.RecordBatch.from_arrays(
             [pa.array([[row[0] for row in held]], pa.list_(id_type)), pa.array([[row[1] for row in held]], pa.list_(pa.int32())),
-             pa.array([width], pa.int32()), pa.array([bits.tobytes()], pa.binary())],
-            names=["doc_ids", "sizes", "width", "slices"])
+             pa.array([copies], pa.list_(pa.int32())), pa.array([width], pa.int32()), pa.array([bits.tobytes()], pa.binary())],
+            names=["doc_ids", "sizes", "copies", "width", "slices"])
 
     rows.mapInArrow(signed, schema).write.parquet(path)
 
@@ -216,7 +221,7 @@ def _search_block(spark: SparkSession, docs: DataFrame, index: str, items: DataF
     def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The k documents with the highest bounds in a task, for each item."""
         best = None
-        for doc_ids, found in _bounds(batches, query):
+        for doc_ids, found in _bounds(batches, query, k):
             top = np.argsort(-found, axis=1, kind="stable")[:, :k]
             new = np.take_along_axis(found, top, axis=1), doc_ids[top]
             if best is not None:
@@ -238,7 +243,7 @@ def _search_block(spark: SparkSession, docs: DataFrame, index: str, items: DataF
 
     def open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every pair whose bound reaches the k-th best score known."""
-        for doc_ids, found in _bounds(batches, query):
+        for doc_ids, found in _bounds(batches, query, k):
             item, column = np.nonzero(found >= least[:, None])
             yield _pairs(item, doc_ids[column], found[item, column])
 
@@ -249,13 +254,19 @@ def _search_block(spark: SparkSession, docs: DataFrame, index: str, items: DataF
     return ranked.join(names, "item").select("item_id", "rank", "doc_id", "score")
 
 
-def _bounds(batches: Iterator[pa.RecordBatch], query: Query) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and bounds of each block."""
+def _bounds(batches: Iterator[pa.RecordBatch], query: Query, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and bounds of each block.
+
+    Equal texts have equal scores, so none of them can be among the k best
+    behind k copies with smaller ids; those are left out.
+    """
     for batch in batches:
         for i in range(batch.num_rows):
             doc_ids = batch.column("doc_ids")[i].values.to_numpy(zero_copy_only=False)
             sizes = batch.column("sizes")[i].values.to_numpy()
-            yield doc_ids, bounds(query, sizes, batch.column("width")[i].as_py(), batch.column("slices")[i].as_buffer())
+            found = bounds(query, sizes, batch.column("width")[i].as_py(), batch.column("slices")[i].as_buffer())
+            may_rank = batch.column("copies")[i].values.to_numpy() < k
+            yield doc_ids[may_rank], found[:, may_rank]
 
 
 def _pairs(item: np.ndarray, doc_ids: np.ndarray, bound: np.ndarray) -> pa.RecordBatch:
