@@ -7,6 +7,7 @@ there, so the feed table needs to hold new documents only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.plans import station_history as sh
 from spokewise.session import run_folder
@@ -14,17 +15,27 @@ from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.tables import TableSet
 
 
+def _all_snapshots(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """The times of all snapshots of this and earlier runs, saved and read back."""
+    table, times = VersionedTable(spark, f"{folder}/snapshots"), sh.snapshot_times(feed)
+    saved = table.current()
+    return table.replace(times if saved is None else times.union(saved).distinct())
+
+
 def refresh_stations(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every station ever listed, upserted from all snapshots into a saved table."""
-    table = VersionedTable(spark, f"{state_dir or run_folder(spark, 'refresh_stations')}/stations")
-    return table.replace(sh.merge_snapshots(TableSet(spark, tables_dir).station_feed(), table.current()))
+    folder, feed = state_dir or run_folder(spark, "refresh_stations"), TableSet(spark, tables_dir).station_feed()
+    newest = _all_snapshots(spark, feed, folder).agg(F.max("last_updated")).first()[0]
+    table = VersionedTable(spark, f"{folder}/stations")
+    return table.replace(sh.merge_snapshots(feed, table.current(), newest))
 
 
 def station_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Versioned station history, one row per unchanged stretch, saved and read back."""
-    folder = state_dir or run_folder(spark, "station_history")
-    snapshots = VersionedTable(spark, f"{folder}/snapshot_stations")
-    members, saved = sh.snapshot_members(TableSet(spark, tables_dir).station_feed()), snapshots.current()
+    folder, feed = state_dir or run_folder(spark, "station_history"), TableSet(spark, tables_dir).station_feed()
+    times = _all_snapshots(spark, feed, folder)
+    listed = VersionedTable(spark, f"{folder}/snapshot_stations")
+    members, saved = sh.snapshot_members(feed), listed.current()
     if saved is not None:
         members = sh.greatest_members(members.unionByName(saved))
-    return VersionedTable(spark, f"{folder}/station_history").replace(sh.station_history(snapshots.replace(members)))
+    return VersionedTable(spark, f"{folder}/station_history").replace(sh.station_history(listed.replace(members), times))

@@ -72,7 +72,7 @@ def hourly_profile_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_hourly_profile(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Hourly profile from counts kept per archive month.
 
-    The counts stay in ``state_dir``, so that a later run reads new months only.
+    The counts stay in ``state_dir``, so that a later run adds new archives only.
     """
     tables = TableSet(spark, tables_dir)
     folder = state_dir or run_folder(spark, "incremental_hourly_profile")

@@ -36,7 +36,7 @@ def stream_hourly_series(spark: SparkSession, tables_dir: str, state_dir: str |
     run = sj.hourly_series_stream(_arrivals(tables, tb.RIDES, files_per_batch), current_keys(tables),
                                   folder, f"{folder}/checkpoint")
     run.query.awaitTermination()
-    return run.table.current()
+    return run.result()
 
 
 def stream_hourly_profile(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -47,30 +47,28 @@ def stream_hourly_profile(spark: SparkSession, tables_dir: str, state_dir: str |
     run = sj.hourly_profile_stream(_arrivals(tables, tb.RIDES, files_per_batch), current_keys(tables),
                                    folder, f"{folder}/checkpoint")
     run.query.awaitTermination()
-    return spark.read.parquet(run.serving_path)
+    return run.result()
 
 
-def _count_stations(spark: SparkSession, tables_dir: str, folder: str, files_per_batch: int) -> sj.StreamRun:
+def _count_stations(spark: SparkSession, tables_dir: str, folder: str, files_per_batch: int, ranked: bool) -> DataFrame:
     tables = tb.TableSet(spark, tables_dir)
     run = sj.station_counts_stream(_arrivals(tables, tb.RIDES, files_per_batch), current_keys(tables),
-                                   station_zones(tables), folder, f"{folder}/checkpoint")
+                                   station_zones(tables), folder, f"{folder}/checkpoint", ranked)
     run.query.awaitTermination()
-    return run
+    return run.result()
 
 
 def stream_rank_stations(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The ranking within zones, kept current by a stream of trips."""
-    folder = state_dir or run_folder(spark, "stream_rank_stations")
-    return spark.read.parquet(_count_stations(spark, tables_dir, folder, files_per_batch).serving_path)
+    return _count_stations(spark, tables_dir, state_dir or run_folder(spark, "stream_rank_stations"), files_per_batch, True)
 
 
 def stream_trips_per_zone_station(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Trips per zone and station, kept current by a stream of trips."""
     folder = state_dir or run_folder(spark, "stream_trips_per_zone_station")
-    _count_stations(spark, tables_dir, folder, files_per_batch)
-    return spark.read.parquet(f"{folder}/zone_station_trips")
+    return _count_stations(spark, tables_dir, folder, files_per_batch, False)
 
 
 def stream_ingest_archives(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

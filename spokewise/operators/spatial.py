@@ -12,9 +12,9 @@ point on a slanted edge is judged without rounding:
 * crossing: a ray from the point towards +x crosses the edge, by the
   half-open rule ``(y1 > y) != (y2 > y)`` and the sign of the cross product.
 
-A point intersects a part when it is on a boundary or its crossings over all
-rings of the part are odd (even-odd rule, so holes and ring direction need no
-special case). A point in no part gets one row with null zone columns.
+A point is inside a ring when its crossings with the ring are odd, whatever the
+ring's direction. It intersects a part when it is on a boundary, or inside the outer
+ring and no hole. A point in no part gets one row with null zone columns.
 """
 
 from __future__ import annotations
@@ -43,10 +43,10 @@ def zone_edges(zones: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
                          F.array_min(xs).alias("px0"), F.array_max(xs).alias("px1"),
                          F.array_min(ys).alias("py0"), F.array_max(ys).alias("py1"))
     rings = parts.select("ntacode", "part", "px0", "px1", "py0", "py1",
-                         F.explode("rings").alias("ring"))
+                         F.posexplode("rings").alias("ring_no", "ring"))
     verts = rings.select("*", F.posexplode("ring").alias("i", "v"))
     nxt = F.col("ring")[(F.col("i") + 1) % F.size("ring")]
-    edges = verts.select("ntacode", "part", "px0", "px1", "py0", "py1",
+    edges = verts.select("ntacode", "part", "ring_no", "px0", "px1", "py0", "py1",
                          F.col("v")[0].alias("x1"), F.col("v")[1].alias("y1"),
                          nxt[0].alias("x2"), nxt[1].alias("y2"))
     edges = edges.where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
@@ -75,10 +75,13 @@ def point_zone_matches(points: DataFrame, edges: DataFrame, key: list[str],
                & (x >= F.least(x1, x2)) & (x <= F.greatest(x1, x2))
                & (y >= F.least(y1, y2)) & (y <= F.greatest(y1, y2)))
     crosses = ((y1 > y) != (y2 > y)) & ((cross > 0) == (y2 > y1))
-    per_part = (cand.groupBy(*key, "ntacode", "part")
-                .agg(F.max(on_edge.cast("int")).alias("on"),
-                     F.sum(crosses.cast("int")).alias("crossings")))
-    inside = (F.col("on") == 1) | (F.col("crossings") % 2 == 1)
+    per_ring = (cand.groupBy(*key, "ntacode", "part", "ring_no")
+                .agg(F.max(on_edge).alias("on"), (F.sum(crosses.cast("int")) % 2 == 1).alias("within")))
+    outer = F.col("ring_no") == 0
+    per_part = (per_ring.groupBy(*key, "ntacode", "part")
+                .agg(F.max("on").alias("on"), F.max(F.col("within") & outer).alias("in_outer"),
+                     F.max(F.col("within") & ~outer).alias("in_hole")))
+    inside = F.col("on") | (F.col("in_outer") & ~F.col("in_hole"))
     return per_part.where(inside).select(*key, "ntacode").distinct()
 
 

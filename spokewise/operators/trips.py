@@ -32,9 +32,10 @@ TRIP_RENAMES = {
 # Old-layout gender codes and their words.
 GENDER_WORDS = {0: "unknown", 1: "male", 2: "female"}
 
-# An archive of another system than the main one starts with its short name.
+# An archive of another system than the main one has the system's name before its
+# month. Six digits are a month only if they end in 01 to 12 and stand alone.
 MAIN_SYSTEM = "main"
-_ARCHIVE = r"^(?:([A-Za-z]+)-)?(\d{4})(\d{2})-"
+_ARCHIVE = r"^(?:(.+?)[-_. ]?)?(?<!\d)(\d{4})(0[1-9]|1[0-2])(?!\d)"
 _MONTH = re.compile(r"^(\d{4})-(\d{2})$")
 
 
@@ -88,7 +89,7 @@ def archive_system(archive: Column) -> Column:
 
 
 def archive_month(archive: Column) -> Column:
-    """First day of the archive month named in ``[RV-]YYYYMM-...``."""
+    """First day of the month YYYYMM in an archive's name; null if there is none."""
     year = F.regexp_extract(archive, _ARCHIVE, 2)
     month = F.regexp_extract(archive, _ARCHIVE, 3)
     return F.when(year != "", F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
@@ -120,15 +121,14 @@ def month_range_scan(trips: DataFrame, first: str = "2022-01", last: str = "2022
     as a plain string range, which the Parquet reader can use to skip row
     groups; the exact month test follows.
     """
-    if not re.fullmatch("[A-Za-z]+", system):
-        raise ValueError(f"system {system!r} is no short name")
     lo, hi = parse_month(first), parse_month(last)
     if hi < lo:
         raise ValueError(f"month range {first}..{last} is reversed")
-    prefix = "" if system == MAIN_SYSTEM else f"{system}-"
-    after = _next_month(hi)
     archive = F.col(archive_col)
-    coarse = ((archive >= f"{prefix}{lo:%Y%m}") & (archive < f"{prefix}{after:%Y%m}"))
+    if system == MAIN_SYSTEM:
+        coarse = (archive >= f"{lo:%Y%m}") & (archive < f"{_next_month(hi):%Y%m}")
+    else:
+        coarse = archive.startswith(system)
     month = archive_month(archive)
     return (trips.where(coarse)
             .withColumn("system", archive_system(archive))

@@ -1,15 +1,15 @@
-"""An hourly profile kept up to date one archive month at a time.
-
-Merging months reads their trips once and saves partial counts: per month,
-station id and hour of day the trip count and the first and last start time.
-The state table is partitioned by month and written with dynamic partition
-overwrite, so merging a month again replaces its partition instead of adding to
-it. The state covers every station id; the current stations are picked when the
-profile is built, so it follows the station feed as stations open and close.
-The profile comes from the summed state, at most 24 rows per station and
-month, never from the trips: a month that fills hours between a station's
-earlier and later trips widens its span, and the zero hours follow from the
-merged first and last times.
+"""An hourly profile kept up to date one archive at a time.
+
+Merging trips reads those of new archives once and saves partial counts: per
+archive, station id and hour of day the trip count and the first and last start
+time. The state table is partitioned by archive and written with dynamic partition
+overwrite, so merging an archive again replaces its partition instead of adding to
+it, and an archive that arrives late for a month already merged still counts. The
+state covers every station id; the current stations are picked when the profile is
+built, so it follows the station feed as stations open and close. The profile comes
+from the summed state, at most 24 rows per station and archive, never from the
+trips: an archive that fills hours between a station's earlier and later trips
+widens its span, and the zero hours follow from the merged first and last times.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from spokewise.operators import timeseries as ts
 from spokewise.operators.joins import bounded_broadcast
 from spokewise.operators.trips import archive_yyyymm
-from spokewise.session import child_folders
+from spokewise.session import path_exists
 
 STATE_SCHEMA = ("short_name string, slot int, n bigint, lo timestamp_ntz, hi timestamp_ntz, "
-                "month int")
+                "archive string")
 
 
 def archive_month(archive_col: str = "archive") -> Column:
@@ -34,29 +34,31 @@ def archive_month(archive_col: str = "archive") -> Column:
 
 
 class HourlyProfileState:
-    """Per-month partial counts under ``folder``; the profile is derived from them."""
+    """Partial counts per archive under ``folder``; the profile is derived from them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.path = f"{folder.rstrip('/')}/hourly_profile_state"
 
+    def archives(self) -> DataFrame:
+        """The archives merged so far."""
+        return self.state().select("archive").distinct()
+
     def months(self) -> list[int]:
-        """The months merged so far."""
-        return sorted(int(name.removeprefix("month=")) for name in child_folders(self.spark, self.path)
-                      if name.startswith("month="))
+        """The months of the archives merged so far."""
+        return sorted(row.month for row in self.archives().select(archive_month().alias("month")).distinct().collect())
 
     def merge(self, trips: DataFrame, again: Collection[int] = ()) -> None:
-        """Merge the months of ``trips`` that are new, and those of ``again``."""
-        done = sorted(set(self.months()) - set(again))
-        new = trips.where(F.col("start_station_id").isNotNull()).select(
-            F.col("start_station_id").alias("short_name"), F.col("started_at").alias("ts"),
-            archive_month().alias("month")).where(~F.col("month").isin(done))
-        (ts.slot_counts(new, ["month", "short_name"], F.hour("ts").cast("int"))
-         .repartition("month", "short_name").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.path))
+        """Merge the archives of ``trips`` that are new, and those of the months ``again``."""
+        done = bounded_broadcast(self.archives().where(~archive_month().isin(list(again))))
+        new = trips.where(F.col("start_station_id").isNotNull()).join(done, "archive", "left_anti").select(
+            F.col("start_station_id").alias("short_name"), F.col("started_at").alias("ts"), "archive")
+        (ts.slot_counts(new, ["archive", "short_name"], F.hour("ts").cast("int"))
+         .repartition("archive").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("archive").parquet(self.path))
 
     def state(self) -> DataFrame:
-        if not self.months():
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], STATE_SCHEMA)
         return self.spark.read.schema(STATE_SCHEMA).parquet(self.path)
 

@@ -35,8 +35,17 @@ def greatest_members(rows: DataFrame) -> DataFrame:
             .select("station_id", "last_updated", *[F.col(f"a.{a}").alias(a) for a in ATTRIBUTES]))
 
 
-def merge_snapshots(feed: DataFrame, table: DataFrame | None = None) -> DataFrame:
-    """Upsert the snapshots of ``feed`` into ``table`` (None for a new table)."""
+def snapshot_times(feed: DataFrame) -> DataFrame:
+    """Every snapshot's ``last_updated``, those without stations included."""
+    return feed.where(F.col("last_updated").isNotNull()).select("last_updated").distinct()
+
+
+def merge_snapshots(feed: DataFrame, table: DataFrame | None = None, newest: int | None = None) -> DataFrame:
+    """Upsert the snapshots of ``feed`` into ``table`` (None for a new table).
+
+    ``newest`` is the newest snapshot merged before, as ``table`` cannot tell of
+    one without stations.
+    """
     members = snapshot_members(feed).select(
         "station_id", F.col("last_updated").alias("first_seen"),
         F.col("last_updated").alias("last_seen"), *ATTRIBUTES)
@@ -49,19 +58,24 @@ def merge_snapshots(feed: DataFrame, table: DataFrame | None = None) -> DataFram
                    F.max("last_seen").alias("last_seen"))
               .select("station_id", *[F.col(f"a.{a}").alias(a) for a in ATTRIBUTES],
                       "first_seen", "last_seen"))
-    newest = merged.select(F.max("last_seen")).scalar()
-    return merged.withColumn("active", F.col("last_seen") == newest).select(*TABLE_COLUMNS)
+    seen = [feed.agg(F.max("last_updated")).first()[0], newest]
+    if table is not None:
+        seen.append(table.agg(F.max("last_seen")).first()[0])
+    latest = max((time for time in seen if time is not None), default=None)
+    return merged.withColumn("active", F.col("last_seen") == F.lit(latest)).select(*TABLE_COLUMNS)
 
 
-def station_history(members: DataFrame) -> DataFrame:
+def station_history(members: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """``station_id, valid_from, valid_to`` and attributes per unchanged stretch.
 
     A stretch is a maximal run of consecutive snapshots listing the station
     with equal attributes; ``valid_to`` is the next snapshot after the run,
     null when the run reaches the newest snapshot. Leaving and returning
-    starts a new stretch. ``members`` is what :func:`snapshot_members` returns.
+    starts a new stretch. ``members`` is what :func:`snapshot_members` returns and
+    ``times`` what :func:`snapshot_times` does; without it, only snapshots with
+    stations count.
     """
-    snaps = with_position(members.select("last_updated").distinct(), [F.asc("last_updated")], "idx")
+    snaps = with_position((members if times is None else times).select("last_updated").distinct(), [F.asc("last_updated")], "idx")
     snaps = bounded_broadcast(snaps)
     members = members.join(snaps, "last_updated", "inner")
     run = Window.partitionBy("station_id", *ATTRIBUTES).orderBy("idx")

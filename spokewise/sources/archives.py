@@ -17,6 +17,7 @@ fields, so callers can log it instead of failing the whole load.
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import zipfile
 import zlib
@@ -61,6 +62,8 @@ def _archive_reader(batch_rows: int = BATCH_ROWS):
                     if row == header or not row:
                         continue
                     n += 1
+                    # A short line lacks its last fields; what exceeds the header has no name.
+                    row += [""] * (len(header) - len(row))
                     fields = [(h, v if v != "" else None) for h, v in zip(header, row)]
                     yield (info.filename, n, fields, None)
 
@@ -139,7 +142,9 @@ def extract_csv_members(archives: DataFrame, out_dir: str, spread: bool = False)
         return "/" not in name.strip("/") and name.lower().endswith(".csv")
 
     def safe_folder(path):
-        return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in path)
+        # The hash keeps paths apart that differ in replaced characters only.
+        plain = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in path)
+        return f"{plain}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
 
     def write(batches):
         import pyarrow as pa

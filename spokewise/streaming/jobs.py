@@ -11,13 +11,17 @@ may be dropped as late, so the aggregation state keeps one row per station
 and hour (or per station). The RocksDB state store holds it on local disk
 rather than in executor memory.
 
-The serving tables derived from the counts (the zero-filled hourly profile,
-the ranking) are small, a bounded number of rows per station, and are
-recomputed from the counts table after each micro-batch.
+Trips of every station id are counted; the current stations are picked when a
+table is read or served, so a station that joins the feed between two runs brings
+its earlier trips along. The serving tables derived from the counts (the
+zero-filled hourly profile, the ranking) are small, a bounded number of rows per
+station, and a new version of them follows each micro-batch; readers see the last
+complete one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,7 @@ from spokewise.operators import ranking as rk
 from spokewise.operators import timeseries as ts
 from spokewise.operators.joins import bounded_broadcast
 from spokewise.plans import ingest
+from spokewise.sinks.versions import VersionedTable
 from spokewise.streaming.tables import UpsertTable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -65,8 +70,8 @@ def read_archive_stream(spark: SparkSession, landing: str, files_per_trigger: in
 @dataclass
 class StreamRun:
     query: StreamingQuery
-    table: UpsertTable
-    serving_path: str | None = None
+    #: What the stream serves, as of now.
+    result: Callable[[], DataFrame]
 
 
 def _start(df: DataFrame, sink, checkpoint: str, once: bool) -> StreamingQuery:
@@ -76,9 +81,14 @@ def _start(df: DataFrame, sink, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _matched(trips: DataFrame, keys: DataFrame, key_col: str = "start_station_id") -> DataFrame:
-    k = bounded_broadcast(keys.select(F.col("short_name").alias("_key")))
-    return trips.join(k, trips[key_col] == k["_key"], "left_semi")
+def _starts(trips: DataFrame) -> DataFrame:
+    """Trips with a start station id, current or not."""
+    return trips.where(F.col("start_station_id").isNotNull()).select(
+        F.col("start_station_id").alias("short_name"), F.col("started_at").alias("ts"))
+
+
+def _current(counts: DataFrame, keys: DataFrame) -> DataFrame:
+    return counts.join(bounded_broadcast(keys), "short_name", "left_semi")
 
 
 def hourly_series_stream(trips: DataFrame, keys: DataFrame, folder: str, checkpoint: str,
@@ -86,32 +96,31 @@ def hourly_series_stream(trips: DataFrame, keys: DataFrame, folder: str, checkpo
     """Running trip counts per current station and clock hour."""
     spark = trips.sparkSession
     use_rocksdb_state(spark)
-    counts = (_matched(trips, keys)
-              .groupBy(F.col("start_station_id").alias("short_name"),
-                       hour_bucket("started_at").alias("bucket"))
-              .agg(F.count(F.lit(1)).alias("counts")))
+    counts = _starts(trips).groupBy("short_name", hour_bucket("ts").alias("bucket")).agg(F.count(F.lit(1)).alias("counts"))
     table = UpsertTable(spark, f"{folder}/hourly_counts", ["short_name", "bucket"],
                         "short_name string, bucket timestamp_ntz, counts bigint")
-    return StreamRun(_start(counts, table.write_batch, checkpoint, once), table)
+    return StreamRun(_start(counts, table.write_batch, checkpoint, once), lambda: _current(table.current(), keys))
 
 
 def hourly_profile_stream(trips: DataFrame, keys: DataFrame, folder: str, checkpoint: str,
                           once: bool = True) -> StreamRun:
-    """The zero-filled hourly profile, rewritten after every micro-batch."""
+    """The zero-filled hourly profile, served anew after every micro-batch."""
     spark = trips.sparkSession
     use_rocksdb_state(spark)
-    matched = _matched(trips, keys).select(F.col("start_station_id").alias("short_name"),
-                                           F.col("started_at").alias("ts"))
-    parts = ts.slot_counts(matched, ["short_name"], F.hour("ts").cast("int"))
+    parts = ts.slot_counts(_starts(trips), ["short_name"], F.hour("ts").cast("int"))
     table = UpsertTable(spark, f"{folder}/hour_slot_counts", ["short_name", "slot"],
                         "short_name string, slot int, n bigint, lo timestamp_ntz, hi timestamp_ntz")
-    serving = f"{folder}/summary_hourly"
+    serving = VersionedTable(spark, f"{folder}/summary_hourly")
+
+    def publish() -> DataFrame:
+        return serving.replace(profile_from_slots(_current(table.current(), keys)))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
-        profile_from_slots(table.current()).write.mode("overwrite").parquet(serving)
+        publish()
 
-    return StreamRun(_start(parts, sink, checkpoint, once), table, serving)
+    # The stations may have changed although no trip arrived.
+    return StreamRun(_start(parts, sink, checkpoint, once), publish)
 
 
 def profile_from_slots(slots: DataFrame) -> DataFrame:
@@ -120,32 +129,28 @@ def profile_from_slots(slots: DataFrame) -> DataFrame:
 
 
 def station_counts_stream(trips: DataFrame, keys: DataFrame, station_zones: DataFrame,
-                          folder: str, checkpoint: str, once: bool = True) -> StreamRun:
-    """Running trips per current start station, with the zone ranking and
-    per-zone counts rewritten after every micro-batch.
+                          folder: str, checkpoint: str, ranked: bool, once: bool = True) -> StreamRun:
+    """Running trips per zone and current start station, or the zone ranking they give,
+    served anew after every micro-batch.
 
-    ``station_zones`` is fixed for the run; it is saved with the counts so
-    the serving tables can be rebuilt at any time.
+    ``station_zones`` is fixed for the run.
     """
     spark = trips.sparkSession
     use_rocksdb_state(spark)
-    counts = (_matched(trips, keys).groupBy(F.col("start_station_id").alias("short_name"))
-              .agg(F.count(F.lit(1)).alias("trips")))
-    table = UpsertTable(spark, f"{folder}/station_counts", ["short_name"],
-                        "short_name string, trips bigint")
-    zones_path = f"{folder}/station_zones"
-    station_zones.write.mode("overwrite").parquet(zones_path)
-    zones = spark.read.parquet(zones_path)
-    serving = f"{folder}/station_ranking"
+    counts = _starts(trips).groupBy("short_name").agg(F.count(F.lit(1)).alias("trips"))
+    table = UpsertTable(spark, f"{folder}/station_counts", ["short_name"], "short_name string, trips bigint")
+    serving = VersionedTable(spark, f"{folder}/{'station_ranking' if ranked else 'zone_station_trips'}")
+
+    def publish() -> DataFrame:
+        zone_counts = rk.trips_per_zone_station(_current(table.current(), keys), station_zones)
+        return serving.replace(rk.join_zone_size(rk.rank_stations(zone_counts), rk.stations_per_zone(station_zones))
+                               if ranked else zone_counts)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
-        zone_counts = rk.trips_per_zone_station(table.current(), zones)
-        zone_counts.write.mode("overwrite").parquet(f"{folder}/zone_station_trips")
-        ranking = rk.join_zone_size(rk.rank_stations(zone_counts), rk.stations_per_zone(zones))
-        ranking.write.mode("overwrite").parquet(serving)
+        publish()
 
-    return StreamRun(_start(counts, sink, checkpoint, once), table, serving)
+    return StreamRun(_start(counts, sink, checkpoint, once), publish)
 
 
 def archive_ingest_stream(archives: DataFrame, folder: str, checkpoint: str,

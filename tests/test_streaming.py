@@ -46,7 +46,7 @@ def test_restart_neither_loses_nor_double_counts(spark):
     all_trips = spark.read.parquet(landing)
     matched = ts.matched_trips(all_trips, keys)
     want = ts.hourly_series(matched).where("counts > 0")
-    got = r.table.current()
+    got = r.result()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.agg(F.sum("counts")).first()[0] == 90
 
