@@ -1,6 +1,3 @@
--- One row per ride id, from the archive with the latest month; all rides columns.
-SELECT * EXCLUDE (rn)
-FROM (SELECT *, row_number() OVER (PARTITION BY ride_id
-                 ORDER BY CAST(regexp_extract(archive, '^(RV-)?(\d{6})-', 2) AS INTEGER) DESC) AS rn
-      FROM rides)
-WHERE rn = 1
+-- One row per ride id: the greatest row from the archive with the latest month.
+WITH {cte:_deduped_trips}
+SELECT * FROM trips

@@ -10,7 +10,7 @@ from spokewise.jobs.reference_sql import jobs_with_reference_sql, reference_sql
 
 from conftest import assert_same_rows, duck_rows
 
-JOB_MODULES = ["profiles", "stations", "ranking", "trips", "archives", "feeds", "lookups", "batch", "streams"]
+JOB_MODULES = ["profiles", "stations", "ranking", "trips", "archives", "feeds", "lookups", "batch", "streams", "planning"]
 
 
 def job_function(name):
@@ -24,14 +24,12 @@ def job_function(name):
     raise LookupError(name)
 
 
+# A station listed twice in one snapshot with other attributes is open to the SQL.
+TIES_OPEN = {("station_history", "odd")}
 ALREADY_COVERED = {"hourly_series", "hourly_profile", "hourly_profile_stop",
                    "weekday_hour_profile", "hourly_mean", "hourly_profile_by_system"}
 
 
-# Where the odd tables break a promise the SQL relies on, the choice among
-# tied rows is open: a ride id repeated within one month with other values,
-# a station listed twice in one snapshot with other attributes.
-TIES_OPEN = {("dedupe_trips", "odd"), ("station_history", "odd")}
 
 
 @pytest.mark.parametrize("job", [j for j in jobs_with_reference_sql() if j not in ALREADY_COVERED])
