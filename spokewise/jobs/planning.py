@@ -11,6 +11,9 @@ from spokewise.operators import nearest as nr
 from spokewise.operators import trips as tr
 from spokewise.operators.zone_flows import zone_flows
 from spokewise.plans import station_history as sh
+from spokewise.plans.trip_map import TripMap
+from spokewise.plans.zone_activity import ActivitySummary
+from spokewise.session import run_folder
 from spokewise.sources.tables import TableSet
 from spokewise.sources.zones import geojson_zone_scan
 
@@ -49,3 +52,28 @@ def station_daily_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bikes and free docks each station needs at midnight to get through the day."""
     tables = TableSet(spark, tables_dir)
     return fleet.daily_stock(tr.dedupe_trips(tables.rides()), current_keys(tables))
+
+
+def trips_with_past_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with their start station as the feed described it around that time."""
+    tables = TableSet(spark, tables_dir)
+    return sh.trips_with_past_stations(tables.rides(), tables.station_feed())
+
+
+def zone_activity_any_range(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Active stations and distinct trips per zone for every range of months.
+
+    The sketches stay in ``state_dir``, so that a later run reads new archives only.
+    """
+    tables = TableSet(spark, tables_dir)
+    summary = ActivitySummary(spark, state_dir or run_folder(spark, "zone_activity"))
+    summary.add(tables.rides())
+    return summary.ranges(station_zones(tables))
+
+
+def trips_in_box(spark: SparkSession, tables_dir: str, west: float = -74.00, south: float = 40.70, east: float = -73.95,
+                 north: float = 40.75, state_dir: str | None = None) -> DataFrame:
+    """The trips that start in a map window; with ``state_dir`` the map is stored once for all windows."""
+    trip_map = TripMap(spark, state_dir or run_folder(spark, "trip_map"))
+    trip_map.store(TableSet(spark, tables_dir).rides())
+    return trip_map.window(west, south, east, north)

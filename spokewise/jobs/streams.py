@@ -71,6 +71,17 @@ def stream_trips_per_zone_station(spark: SparkSession, tables_dir: str, state_di
     return _count_stations(spark, tables_dir, folder, files_per_batch, False)
 
 
+def quiet_stations(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                   files_per_batch: int = FILES_PER_BATCH, hours: int = 24) -> DataFrame:
+    """Stations where no trip started for a day: they may be broken, blocked or empty."""
+    tables = tb.TableSet(spark, tables_dir)
+    folder = state_dir or run_folder(spark, "quiet_stations")
+    run = sj.quiet_stations_stream(_arrivals(tables, tb.RIDES, files_per_batch), current_keys(tables),
+                                   folder, f"{folder}/checkpoint", hours)
+    run.query.awaitTermination()
+    return run.result()
+
+
 def stream_ingest_archives(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Trips of every archive's latest readable upload, landed as uploads arrive."""

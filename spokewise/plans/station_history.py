@@ -13,7 +13,7 @@ nothing, because every field is a maximum or minimum over the snapshots seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.joins import bounded_broadcast
@@ -85,3 +85,29 @@ def station_history(members: DataFrame, times: DataFrame | None = None) -> DataF
     nxt = snaps.select((F.col("idx") - 1).alias("last_idx"), F.col("last_updated").alias("valid_to"))
     return (versions.join(nxt, "last_idx", "left")
             .select("station_id", "valid_from", "valid_to", *ATTRIBUTES))
+
+
+def trips_with_past_stations(trips: DataFrame, feed: DataFrame) -> DataFrame:
+    """Trips with their start station as the nearest snapshot that lists it describes it.
+
+    Each snapshot of a station counts up to the middle of the time to its next
+    one, that instant included, so a trip falls into exactly one of these spans.
+    """
+    fields = ["station_id", "name", "lon", "lat", "capacity"]
+    elements = feed.select("last_updated", F.explode("data.stations").alias("s")).where("s.short_name is not null")
+    listed = elements.groupBy(F.col("s.short_name").alias("short_name"), F.col("last_updated").alias("snapshot")).agg(
+        F.max(F.struct(*(F.col(f"s.{name}").alias(name) for name in fields))).alias("s"))
+    order = Window.partitionBy("short_name").orderBy("snapshot")
+
+    def middle(other: Column) -> Column:
+        seconds = ((F.col("snapshot") + other) / 2).cast("decimal(18,6)")
+        return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+    spans = bounded_broadcast(listed.withColumns({
+        "after": middle(F.lag("snapshot").over(order)), "upto": middle(F.lead("snapshot").over(order))}))
+    at = F.col("started_at")
+    here = ((trips["start_station_id"] == spans["short_name"]) & (F.col("after").isNull() | (at > F.col("after")))
+            & (F.col("upto").isNull() | (at <= F.col("upto"))))
+    return trips.select("ride_id", "started_at", "start_station_id").join(spans, here, "left").select(
+        "ride_id", "started_at", "start_station_id", "snapshot", "s.station_id", F.col("s.name").alias("station_name"),
+        "s.lon", "s.lat", "s.capacity")

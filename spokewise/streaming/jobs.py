@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -153,6 +153,50 @@ def station_counts_stream(trips: DataFrame, keys: DataFrame, station_zones: Data
     return StreamRun(_start(counts, sink, checkpoint, once), publish)
 
 
+def quiet_stations_stream(trips: DataFrame, keys: DataFrame, folder: str, checkpoint: str, hours: int = 24,
+                          once: bool = True) -> StreamRun:
+    """Stretches of more than ``hours`` (24 or more) without a trip, reported anew after every micro-batch.
+
+    The first and last trip of each station and day are kept: trips a day or more
+    apart never lie within one day, so every stretch runs from the last trip of one
+    day to the first of another. A late trip only moves these times, and so splits
+    or ends the stretch it falls into.
+    """
+    if hours < 24:
+        raise ValueError("stretches under 24 hours can lie within one day")
+    spark = trips.sparkSession
+    use_rocksdb_state(spark)
+    days = trips.groupBy(F.col("start_station_id").alias("short_name"), F.to_date("started_at").alias("day")).agg(
+        F.min("started_at").alias("lo"), F.max("started_at").alias("hi"))
+    table = UpsertTable(spark, f"{folder}/station_days", ["short_name", "day"],
+                        "short_name string, day date, lo timestamp_ntz, hi timestamp_ntz")
+    reports = VersionedTable(spark, f"{folder}/quiet_stations")
+
+    def publish() -> DataFrame:
+        return reports.replace(quiet_stretches(table.current(), keys, hours))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+        publish()
+
+    return StreamRun(_start(days, sink, checkpoint, once), publish)
+
+
+def quiet_stretches(days: DataFrame, keys: DataFrame, hours: int) -> DataFrame:
+    """``short_name, quiet_from, quiet_until``; null for a stretch that lasts, both null without any trip.
+
+    ``days`` has the first and last trip (``lo, hi``) of each station id and day. The
+    newest trip of all, of whatever station, is the present.
+    """
+    present = days.agg(F.max("hi")).first()[0]
+    following = F.lead("lo").over(Window.partitionBy("short_name").orderBy("day"))
+    known = _current(days, keys).withColumn("next", following)
+    long = F.coalesce("next", F.lit(present).cast("timestamp_ntz")) - F.col("hi") > F.make_dt_interval(hours=F.lit(hours))
+    silent = keys.join(days.select("short_name").distinct(), "short_name", "left_anti").select(
+        "short_name", *(F.lit(None).cast("timestamp_ntz").alias(name) for name in ("quiet_from", "quiet_until")))
+    return known.where(long).select("short_name", F.col("hi").alias("quiet_from"), F.col("next").alias("quiet_until")).union(silent)
+
+
 def archive_ingest_stream(archives: DataFrame, folder: str, checkpoint: str,
                           once: bool = True, spread: bool = False) -> StreamingQuery:
     """Land archives as they arrive into the landing folder of :mod:`plans.ingest`.
