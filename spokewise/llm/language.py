@@ -108,8 +108,8 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         if sums:
             yield pd.DataFrame({"lang": list(sums), "profile": [x.astype(float) for x in sums.values()]})
 
-    texts = docs.join(sample, (F.col(id_col) == F.col("chosen")) & (F.col(lang_col) == F.col("spoken"))).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("chosen"), F.col(lang_col).alias("spoken"), F.col(text_col).alias("text")).join(
+        sample, ["chosen", "spoken"]).select(F.col("spoken").alias("lang"), "text")
     prototypes: dict[str, np.ndarray] = {}
     for row in texts.mapInPandas(add_up, "lang string, profile array<double>").toLocalIterator():
         prototypes[row.lang] = prototypes.get(row.lang, 0) + np.array(row.profile)

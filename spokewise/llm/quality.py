@@ -122,8 +122,9 @@ def learn(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     def described(texts: pd.Series) -> pd.Series:
         return pd.Series(list(features(texts)))
 
-    rows = docs.join(sample, F.col(id_col) == F.col("chosen")).select(
-        "good", F.xxhash64("chosen").alias("place"), described(F.col(text_col)).alias("x")).toPandas()
+    texts = docs.select(F.col(id_col).alias("chosen"), F.col(text_col).alias("text"))
+    rows = texts.join(sample, "chosen").select(
+        "good", F.xxhash64("chosen").alias("place"), described(F.col("text")).alias("x")).toPandas()
     rows = rows.sort_values("place", kind="stable")
     good, unlabelled = (np.array(rows.x[rows.good == kind].tolist(), float) for kind in (True, False))
     if not len(good) or not len(unlabelled):

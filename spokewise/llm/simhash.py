@@ -187,9 +187,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     nodes = rows.groupBy("fp").agg(first).checkpoint()
     roots = component_roots(links(nodes.select("fp"), max_bits))
     rooted = nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "root", F.coalesce("root", "fp"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    # From a checkpoint, so that adaptive execution can split a hot fingerprint.
+        "root", F.coalesce("root", "fp")).checkpoint()
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).checkpoint()
+    # From checkpoints, so that adaptive execution can split a hot component or fingerprint.
     named = rooted.drop("first").join(firsts, "root").select("fp", "first").checkpoint()
     return rows.join(named, "fp").select(
         "doc_id", "text_key", "fp", F.col("first.doc_id").alias("component_id"),
