@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 from spokewise.llm.word_cache import new_cache, recall
 
 BLOCK_TOKENS = 1_000_000
+#: Rounds end when one shortens the block by less than this share.
+LEAST_GAIN = 0.005
 #: A pair gets a symbol if it is replaced so often in a block.
 FREQUENT = 8
 COUNTER_BITS = 21
@@ -55,7 +57,7 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
     A round counts all pairs, replaces those that are more frequent than both
     pairs they overlap with, and gives a symbol to each pair replaced often
-    enough. Rounds go on until no pair is. Counting is by hash; the symbols are by the pairs themselves.
+    enough. Rounds go on while they shorten the block noticeably. Counting is by hash; the symbols are by the pairs themselves.
     """
     symbols = ids.astype(np.uint64)
     rules, lengths = [np.zeros((0, 2), np.uint64)], np.ones(0, np.int64)
@@ -74,9 +76,11 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.nda
         at, which = at[kept[which]], (np.cumsum(kept) - 1)[which[kept[which]]]
         new = np.stack([values[kept] >> np.uint64(32), values[kept] & np.uint64(0xFFFFFFFF)], axis=1)
         symbols[at] = (base + len(lengths) + which).astype(np.uint64)
-        symbols = np.delete(symbols, at + 1)
+        before, symbols = len(symbols), np.delete(symbols, at + 1)
         rules.append(new)
         lengths = np.r_[lengths, expansion_lengths(new, base, lengths).sum(axis=1)]
+        if before - len(symbols) < LEAST_GAIN * before:
+            break
     return symbols.astype("<u4"), np.concatenate(rules).astype("<u4"), lengths.astype("<u4")
 
 
