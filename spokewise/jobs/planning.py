@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.jobs.profiles import current_keys
+from spokewise.jobs.profiles import current_keys, hourly_profile, matched_starts
 from spokewise.jobs.stations import station_zones
 from spokewise.operators import fleet
+from spokewise.operators import forecast as fc
 from spokewise.operators import nearest as nr
+from spokewise.operators import station_types as sy
 from spokewise.operators import trips as tr
+from spokewise.operators.joins import materialize
 from spokewise.operators.zone_flows import zone_flows
 from spokewise.plans import station_history as sh
 from spokewise.plans.trip_map import TripMap
@@ -77,3 +82,23 @@ def trips_in_box(spark: SparkSession, tables_dir: str, west: float = -74.00, sou
     trip_map = TripMap(spark, state_dir or run_folder(spark, "trip_map"))
     trip_map.store(TableSet(spark, tables_dir).rides())
     return trip_map.window(west, south, east, north)
+
+
+def station_demand_forecast(spark: SparkSession, tables_dir: str, month: str = "2023-01", report_dir: str | None = None) -> DataFrame:
+    """Trips to expect per station and hour of day in a month, learned from the months before.
+
+    If the month's trips are known already, the errors of this forecast and of two plain
+    ones are written to ``report_dir`` as JSON.
+    """
+    start = date.fromisoformat(f"{month}-01")
+    tables = TableSet(spark, tables_dir)
+    matched = matched_starts(tables)
+    forecast = materialize(fc.demand_forecast(matched, current_keys(tables), start))
+    folder = report_dir or run_folder(spark, "station_demand_forecast")
+    fc.forecast_errors(forecast, matched, start).write.mode("append").json(f"{folder}/errors")
+    return forecast
+
+
+def station_types(spark: SparkSession, tables_dir: str, groups: int = 6) -> DataFrame:
+    """Stations grouped by the shape of their day."""
+    return sy.station_types(hourly_profile(spark, tables_dir), groups)
