@@ -131,12 +131,14 @@ def test_pieces_of_text_give_the_same_ids():
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "LEAF_ROWS", 8)
     monkeypatch.setattr(topk, "SHARD_ROWS", 40)
-    monkeypatch.setattr(topk, "QUERY_ROWS", 7)
+    monkeypatch.setattr(topk, "QUERY_ROWS", 3)
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 7)
     rng = np.random.default_rng(3)
     # Coarse values, so that many scores tie.
     vectors = {i: (rng.integers(-2, 3, 6) / 4).tolist() for i in range(300)}
     bad = [(500, None), (520, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (540, [float("nan")] * 6), (560, [float("inf")] * 6), (580, []), (None, [1.0] * 6)]
-    rows = [*vectors.items(), *bad, (20, vectors[20])]
+    short = [(600, [1.0, 0.5]), (601, [0.5, 0.5]), (602, [0.25, 1.0])]
+    rows = [*vectors.items(), *bad, *short, (20, vectors[20])]
     table = spark.createDataFrame([(i, v, 1.0) for i, v in rows], "vec_id long, embedding array<float>, score float")
     got = topk.top_k(table, F.col("id") % 20 == 0, k=9, scale=64).collect()
     whole = {i: np.floor(64 * np.array(v)).astype(int) for i, v in vectors.items()}
@@ -144,6 +146,8 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     for query in range(0, 300, 20):
         scores = sorted((-int(whole[query] @ v), i) for i, v in whole.items() if i != query)[:9]
         want += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    # Vectors of another length are compared among themselves.
+    want += [(600, 1, 601, 3072), (600, 2, 602, 3072)]
     assert sorted(map(tuple, got)) == want
     assert topk.top_k(table.where("false"), F.col("id") % 20 == 0).count() == 0
     few = topk.top_k(table.where("vec_id < 3"), F.col("id") == 0).collect()
