@@ -15,12 +15,14 @@ from spokewise.operators import station_types as sy
 from spokewise.operators import trips as tr
 from spokewise.operators.joins import materialize
 from spokewise.operators.zone_flows import zone_flows
+from spokewise.operators.zone_map import simplified_zones
 from spokewise.plans import station_history as sh
 from spokewise.plans.trip_map import TripMap
 from spokewise.plans.zone_activity import ActivitySummary
 from spokewise.session import run_folder
+from spokewise.sinks.reports import write_zone_geojson
 from spokewise.sources.tables import TableSet
-from spokewise.sources.zones import geojson_zone_scan
+from spokewise.sources.zones import geojson_zone_scan, zone_features
 
 
 def zone_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +104,10 @@ def station_demand_forecast(spark: SparkSession, tables_dir: str, month: str = "
 def station_types(spark: SparkSession, tables_dir: str, groups: int = 6) -> DataFrame:
     """Stations grouped by the shape of their day."""
     return sy.station_types(hourly_profile(spark, tables_dir), groups)
+
+
+def zone_map_simplified(spark: SparkSession, tables_dir: str, tolerance: float = 0.0005, report_dir: str | None = None) -> DataFrame:
+    """The zone map with fewer border points, also written to ``report_dir`` as GeoJSON Features."""
+    zones = materialize(simplified_zones(zone_features(TableSet(spark, tables_dir).zones()), tolerance))
+    write_zone_geojson(zones, f"{report_dir or run_folder(spark, 'zone_map_simplified')}/zones")
+    return zones.select(zones["properties"]["ntacode"].alias("ntacode"), "coordinates")
