@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEGMENT_BITS = 1 << 18
-#: 32 MB. A larger set fills the filter more densely: more keys pass it
-#: without being in the set, and none of the set is ever missed.
+KEY_BITS = 8
+#: 32 MB. A larger set would fill the filter more densely: more keys would pass it
+#: without being in the set, though none of the set would be missed.
 MAX_BITS = 1 << 28
 FLUSH_KEYS = 250_000
 
 
 def filter_bits(keys: int) -> int:
-    """Eight bits a key, in whole segments, at most MAX_BITS."""
-    return min(MAX_BITS, max(1, -(-8 * keys // SEGMENT_BITS)) * SEGMENT_BITS)
+    """KEY_BITS a key, in whole segments, at most MAX_BITS."""
+    return min(MAX_BITS, max(1, -(-KEY_BITS * keys // SEGMENT_BITS)) * SEGMENT_BITS)
 
 
 def _spots(keys: np.ndarray, bits: int) -> np.ndarray:

@@ -19,6 +19,7 @@ import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,14 +29,19 @@ from pyspark.sql import functions as F
 ROLES = ("system", "user", "assistant")
 #: An opening line has a plus sign behind its role.
 STATES = tuple(role + sign for role in ROLES for sign in ("+", ""))
-#: A name in brackets or stars, behind hashes, or before a colon, at the start of a line.
+#: Words in brackets or stars, behind hashes, or before a colon, at the start of a line.
 MARKER = re.compile(
-    r"\s*(?:(?:<\|?|\[|\*\*)\s*(\w[\w ]{0,23}?)\s*:?\s*(?:\|?>|\]|\*\*):?|#*\s*(\w[\w ]{0,23}?)\s*:)(?=\s|$)\s?")
-#: Markers a model knows at most, the most frequent ones.
-KNOWN_MARKERS = 1_000
+    r"\s*+(?:(?:<\|?|\[|\*\*)\s*+(\w++(?: \w++)*+)\s*+:?\s*+(?:\|?>|\]|\*\*):?|#*+\s*+(\w++(?: \w++)*+)\s*+:)(?=\s|$)\s?")
+#: Markers are told apart by this many slots, so that a model is as small for millions of names.
+MARKER_SLOTS = 1 << 16
 NO_MARKER = "(none)"
 
 
+def marker_slot(marker: re.Match) -> str:
+    """The slot of a marker's name, whatever its case."""
+    return str(crc32((marker[1] or marker[2]).lower().encode()) % MARKER_SLOTS)
+
+
 class Model(NamedTuple):
     start: np.ndarray  # log chance of each state for a first line
     follow: np.ndarray  # of each state (columns) after another (rows)
@@ -46,7 +52,7 @@ class Model(NamedTuple):
 def line_features(line: str, after_blank: bool) -> tuple[str, ...]:
     """The line's marker and what else may tell who speaks."""
     marker = MARKER.match(line)
-    name = (marker[1] or marker[2]).lower() if marker else NO_MARKER
+    name = marker_slot(marker) if marker else NO_MARKER
     text = line[marker.end():] if marker else line
     return name, "blank before" if after_blank else "no blank", (
         "empty" if not text.strip() else "question" if text.rstrip().endswith("?") else "text"
@@ -81,12 +87,8 @@ def learn(transcripts: DataFrame, text_col: str = "transcript", states_col: str
     rows = transcripts.select(text_col, states_col).dropna()
     counts = rows.mapInPandas(count, "kind string, value string, state string, n long").where(
         F.col("state").isin(*STATES)).groupBy("kind", "value").pivot("state", list(STATES)).sum("n").fillna(0)
-    total = sum((F.col(f"`{state}`") for state in STATES), F.lit(0))
     table: dict[str, dict[str, np.ndarray]] = {}
-    # Only markers can have many values; the rare ones stand for all others.
-    common = counts.where("kind != '0'").unionByName(
-        counts.where("kind = '0'").orderBy(total.desc(), "value").limit(KNOWN_MARKERS))
-    for row in common.collect():
+    for row in counts.toLocalIterator():  # MARKER_SLOTS rows and a few more at most
         table.setdefault(row.kind, {})[row.value] = np.array(row[2:], float)
     follow = np.array([table.get("follow", {}).get(state, np.zeros(len(STATES))) for state in ("(start)", *STATES)]) + 0.1
     follow = np.log(follow / follow.sum(axis=1, keepdims=True))
@@ -127,7 +129,7 @@ def turns(text: str, model: Model) -> list[dict[str, str]]:
         role = state.rstrip("+")
         if state.endswith("+") or not found or found[-1][0] != role:
             marker = MARKER.match(line)
-            known = marker and (marker[1] or marker[2]).lower() in model.shown[0]
+            known = marker and marker_slot(marker) in model.shown[0]
             found.append((role, [line[marker.end():] if known else line]))
         else:
             found[-1][1].append(line)

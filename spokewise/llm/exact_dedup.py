@@ -3,7 +3,8 @@
 The first pass hashes every text into a filter that keeps only the bits hit
 twice. The second pass probes it: a text whose bits are not all set occurs
 once and passes straight through; only the others are shuffled and compared
-by SHA-256.
+by SHA-256. A filter has a largest size. A table with more texts than it can tell
+apart is first written by range of their hashes, and each range has its own filter.
 
 Nulls and empty texts count as equal. Of equal texts the row with the largest
 id stays; a null id is smaller than any other. Rows that share both id and
@@ -14,16 +15,35 @@ other columns, whatever their names, are carried along or left out whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm import bloom
-from spokewise.session import checkpoint_root
+from spokewise.session import checkpoint_root, run_folder
+
 
+def _ranges(rows: DataFrame, key: Column) -> list[tuple[DataFrame, Column]]:
+    """Rows by range of a 64-bit hash, each with a column that is false only where the hash occurs once.
 
-def _possible_repeats(keys: DataFrame):
-    packed = bloom.build(keys, bloom.filter_bits(keys.count()), times=2)
-    return bloom.membership(keys, packed)
+    Ranges are written where their rows lie, without a shuffle.
+    """
+    count = rows.count()
+    ranges = max(1, -(-count * bloom.KEY_BITS // bloom.MAX_BITS))
+    parts = [rows]
+    if ranges > 1:
+        path = f"{run_folder(rows.sparkSession, 'hash-ranges')}/rows"
+        # Bits that the filter's own spots hardly depend on.
+        number = F.pmod(F.xxhash64(key), F.lit(ranges)).cast("int")
+        rows.select(F.struct("*").alias("row"), number.alias("range")).write.partitionBy("range").parquet(path)
+        stored = rows.sparkSession.read.parquet(path)
+        parts = [stored.where(F.col("range") == number).select("row.*") for number in range(ranges)]
+    found = []
+    for part in parts:
+        packed = bloom.build(part.select(key), bloom.filter_bits(-(-count // ranges)), times=2)
+        found.append((part, bloom.membership(part, packed)(key)))
+    return found
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -38,9 +58,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(id_col).alias("doc_id"),
         F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("digest"),
     ).checkpoint()
-    key = F.xxhash64("digest")
-    may_repeat = _possible_repeats(hashed.select(key))
-    probed = hashed.withColumn("suspect", may_repeat(key))
+    found = reduce(DataFrame.unionByName, [_groups(*part) for part in _ranges(hashed, F.xxhash64("digest"))])
+    return found.select(
+        "doc_id", "keep_id", "group_size",
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def _groups(hashed: DataFrame, may_repeat: Column) -> DataFrame:
+    """``doc_id, digest, keep_id, group_size`` of each row."""
+    probed = hashed.withColumn("suspect", may_repeat)
     suspects = probed.where("suspect").drop("suspect")
     # From a checkpoint, so that both sides of the join are dealt out anew and
     # adaptive execution can split the rows of a text with very many copies.
@@ -48,10 +75,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).checkpoint()
     once = probed.where("not suspect").select(
         "doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    return suspects.join(groups, "digest").select(*once.columns).unionByName(once).select(
-        "doc_id", "keep_id", "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+    return suspects.join(groups, "digest").select(*once.columns).unionByName(once)
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -61,11 +85,12 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     task sends on at most one row per text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    may_repeat = _possible_repeats(docs.select(F.xxhash64(text)))
-    suspect = may_repeat(F.xxhash64(text))
     hashable = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind]
     # The hash of the whole row settles ties between rows of one id.
     rank = F.struct(F.col(id_col), F.xxhash64(*hashable))
-    kept = docs.where(suspect).groupBy(F.sha2(text, 256).alias("digest")).agg(
-        F.max_by(F.struct("*"), rank).alias("row"))
-    return docs.where(~suspect).unionByName(kept.select("row.*"))
+    found = []
+    for part, may_repeat in _ranges(docs, F.xxhash64(text)):
+        kept = part.where(may_repeat).groupBy(F.sha2(text, 256).alias("digest")).agg(
+            F.max_by(F.struct("*"), rank).alias("row"))
+        found += [part.where(~may_repeat), kept.select("row.*")]
+    return reduce(DataFrame.unionByName, found)

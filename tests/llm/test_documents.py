@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from spokewise.llm import exact_dedup, language, mixing, quality, simhash
 
@@ -51,6 +52,22 @@ def test_drop_duplicates_keeps_whole_rows(spark):
         [("same", 2), ("", 4), ("alone", 0), ("Same", 5), (" ", 6), ("x" * 50_000, 8), ("one two", 9)])
 
 
+def test_more_texts_than_a_filter_can_tell_apart(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup.bloom, "MAX_BITS", 1 << 18)
+    docs = spark.range(70_000).select(F.col("id").alias("doc_id"), (F.col("id") % 69_000).cast("string").alias("text"), F.lit(1).alias("range"))
+    parts = exact_dedup._ranges(docs, F.xxhash64("text"))
+    assert len(parts) == 3 and sum(part.count() for part, _ in parts) == 70_000
+    # Nearly all texts that occur once pass without a shuffle, and none that repeats does.
+    seen = [part.where(may_repeat).select((F.col("doc_id") % 69_000 < 1_000).alias("repeats")) for part, may_repeat in parts]
+    assert sum(part.where("repeats").count() for part in seen) == 2_000
+    assert sum(part.where("not repeats").count() for part in seen) < 7_000
+    got = exact_dedup.duplicate_groups(docs)
+    assert got.count() == 70_000 and got.where("kept").count() == 69_000
+    assert got.where("keep_id != doc_id + if(doc_id < 1000, 69000, 0) or group_size != if(doc_id % 69000 < 1000, 2, 1)").count() == 0
+    left = exact_dedup.drop_duplicates(docs)
+    assert left.columns == docs.columns and left.agg(F.count("*"), F.min("doc_id")).first()[:] == (69_000, 1_000)
+
+
 def plain_fingerprint(text):
     parts = (text or "").lower().split()
     shingles = [" ".join(parts[i:i + 4]) for i in range(max(1, len(parts) - 3))] if parts else []

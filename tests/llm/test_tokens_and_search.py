@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import pairwise, product
 from types import SimpleNamespace
 
 import numpy as np
@@ -176,3 +177,26 @@ def test_chat_roles_and_canonical_form(spark):
     assert odd[0].p.turns is None and odd[1].p.turns == [] and "< |user|>" in odd[2].p.chat
     nothing = chat.learn(table.where("false"))
     assert [t["role"] for t in chat.turns("a\nb", nothing)] == ["system"]
+
+
+def test_chat_path_is_the_best_of_all_and_no_marker_is_forgotten(spark):
+    # Chats made up for this test; every speaker has a long name of their own.
+    names = [f"speaker number {i} from a town with a rather long name" for i in range(1_500)]
+    rows = [(i, f"{name}: hello {i}\nBot: what is it?\nmore", ["user+", "assistant+", "assistant"], "x") for i, name in enumerate(names)]
+    table = spark.createDataFrame(rows + rows[:1], "conv_id long, transcript string, line_states array<string>, value string")
+    model = chat.learn(table)
+    found = table.withColumn("parsed", chat.parse(model, F.col("transcript"))).collect()
+    assert len(found) == 1_501 and all(
+        [tuple(t) for t in row.parsed.turns] == [("user", f"hello {row.conv_id}"), ("assistant", "what is it?\nmore")] for row in found)
+    lines = ["Bot: so?", "", f"{names[7]}: yes", "and more"]
+    features = chat._described(lines)
+
+    def chance(path):
+        states = [chat.STATES.index(state) for state in path]
+        shown = sum(known.get(x, other)[state] for state, line in zip(states, features, strict=True)
+                    for x, known, other in zip(line, model.shown, model.unseen, strict=True))
+        return shown + model.start[states[0]] + sum(model.follow[a, b] for a, b in pairwise(states))
+
+    assert chance(chat.line_states(lines, model)) == pytest.approx(max(map(chance, product(chat.STATES, repeat=len(lines)))))
+    long = f"{names[7]}: " + "word " * 200_000 + " " * 200_000 + "\n" + "x\n" * 20_000
+    assert chat.turns(long, model)[0]["role"] == "user"
