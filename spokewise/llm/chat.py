@@ -98,7 +98,9 @@ def learn(transcripts: DataFrame, text_col: str = "transcript", states_col: str
     shown, unseen = [], []
     for number in range(len(line_features("", False))):
         values, smooth = table.get(str(number), {}), 0.1
-        all_of = sum(values.values()) + smooth * (len(values) + 1)
+        seen = sum(values.values(), np.zeros(len(STATES)))
+        # A state that never occurred shows nothing more readily than the others.
+        all_of = np.where(seen > 0, seen, seen.max()) + smooth * (len(values) + 1)
         shown.append({value: np.log((n + smooth) / all_of) for value, n in values.items()})
         unseen.append(np.log(smooth / all_of))
     return Model(follow[0], follow[1:], shown, unseen)
