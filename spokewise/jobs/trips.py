@@ -14,6 +14,7 @@ from spokewise.operators import timeseries as ts
 from spokewise.operators import trips as tr
 from spokewise.operators.joins import bounded_broadcast, materialize
 from spokewise.operators.sampling import sample_exact
+from spokewise.plans.trip_history import TripHistory
 from spokewise.session import run_folder
 from spokewise.sources.tables import TableSet
 
@@ -57,6 +58,19 @@ def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.dedupe_trips(TableSet(spark, tables_dir).rides())
 
 
+def dedupe_new_month(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The same rows as :func:`dedupe_trips`, kept in ``state_dir``, where new archives join the earlier ones.
+
+    Without a history there, the latest month joins that of all months before it.
+    """
+    rides = TableSet(spark, tables_dir).rides()
+    history = TripHistory(spark, state_dir or run_folder(spark, "dedupe_new_month"))
+    if history.trips() is None:
+        month = tr.archive_yyyymm(F.col("archive"))
+        history.merge(rides.where(~(month == rides.agg(F.max(month)).first()[0]) | month.isNull()))
+    return history.merge(rides)
+
+
 def union_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current and old-layout trips in one table, columns aligned by name."""
     tables = TableSet(spark, tables_dir)
