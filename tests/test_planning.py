@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokewise.jobs import planning
+from spokewise.operators import reach
 from spokewise.operators.nearest import nearest_stations
 from spokewise.operators.ranking import join_trip_zone
 from spokewise.jobs.profiles import current_keys
@@ -68,6 +71,25 @@ def test_far_and_equal_stations_have_neighbours(spark):
     assert [x for x, _ in by_id["depot"]] == ["same00", "same01", "same02"]
 
 
+def test_fastest_ways_to_blocks_of_stations(spark, monkeypatch):
+    monkeypatch.setattr(reach, "BLOCK_STATIONS", 5)
+    chance, names = random.Random(3), [f"s{i:02}" for i in range(13)]
+    # Few different times, so that many ways are equally fast.
+    legs = {(a, b): chance.choice([60.0, 90.5, 120.0, 600.0]) for a, b in product(names, names) if chance.random() < 0.25}
+    expected = {}
+    for changes in range(3):
+        for way in product(names, repeat=changes + 2):
+            steps = list(zip(way, way[1:]))
+            if len(set(way)) == len(way) and all(step in legs for step in steps):
+                found = sum(legs[step] for step in steps), changes, list(way[1:-1])
+                expected[way[0], way[-1]] = min(found, expected.get((way[0], way[-1]), found))
+        rows = reach.station_reach(spark.createDataFrame(
+            [(*pair, seconds) for pair, seconds in legs.items()],
+            "start_short_name string, stop_short_name string, median_seconds double"), changes).collect()
+        assert len(rows) == len(expected)
+        assert {(a, b): (seconds, len(via), via) for a, b, seconds, via in rows} == expected
+
+
 def test_late_trips_correct_quiet_stretches(spark):
     from spokewise.streaming import jobs as sj
     folder, schema = run_folder(spark, "test-quiet"), "start_station_id string, started_at timestamp_ntz"
