@@ -91,12 +91,8 @@ def encode(text: str, model: SimpleNamespace) -> np.ndarray:
 
 
 def lossless(text: str, ids: np.ndarray, model: SimpleNamespace) -> bool:
-    """Whether the ids of a text decode to it again.
-
-    Pieces and bytes spell what they stand for, so only an unknown piece, or
-    the character that stands for a space, can make a difference.
-    """
-    return SPACE not in text and (not (ids == model.unknown).any() or decode(ids, model) == text)
+    """Whether the ids of a text decode to it again."""
+    return decode(ids, model) == text
 
 
 def decode(ids: np.ndarray, model: SimpleNamespace) -> str:
@@ -106,7 +102,7 @@ def decode(ids: np.ndarray, model: SimpleNamespace) -> str:
         model.spelled[model.unknown] = " ⁇ ".encode()
         for byte, number in model.bytes.items():
             model.spelled[number] = bytes([byte])
-    text = b"".join([model.spelled[i] for i in ids.tolist()]).decode(errors="replace")
+    text = b"".join(map(model.spelled.__getitem__, ids.tolist())).decode(errors="replace")
     return text[1:] if model.prefix and text[:1] == " " else text
 
 

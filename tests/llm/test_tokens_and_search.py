@@ -58,6 +58,13 @@ def model_and_library(kind):
     return MODELS[kind]
 
 
+def test_ids_of_another_text_are_not_lossless():
+    model = piece_model.read(merge_model())
+    ids = pieces.encode("one two", model)
+    assert pieces.lossless("one two", ids, model)
+    assert not pieces.lossless("one", ids, model)
+
+
 @pytest.mark.parametrize("kind", ["merge", "unigram", "bytes"])
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(st.sampled_from("aaabbbcccddeee   \n.,thinX1é東🎉"), max_size=40))
