@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokewise.jobs import planning
 from spokewise.operators import reach
-from spokewise.operators.nearest import nearest_stations
+from spokewise.operators.nearest import nearest_stations, spots_around
 from spokewise.operators.ranking import join_trip_zone
 from spokewise.jobs.profiles import current_keys
 from spokewise.jobs.stations import station_zones
@@ -90,6 +90,17 @@ def test_fastest_ways_to_blocks_of_stations(spark, monkeypatch):
         assert {(a, b): (seconds, len(via), via) for a, b, seconds, via in rows} == expected
 
 
+def test_stations_close_together_meet_few_others(spark):
+    # 1,600 points some 2 m apart, all within 100 m.
+    spots = spark.range(1600).select((F.col("id") % 40 * 2e-5).alias("lon"), (F.floor(F.col("id") / 40) * 2e-5).alias("lat"),
+                                     F.array(F.struct(F.col("id").cast("string").alias("station_id"))).alias("held"))
+    lon, lat = F.radians("lon"), F.radians("lat")
+    placed = spots.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+    met = spots_around(placed, 5).groupBy("lon", "lat").agg(F.count_if(F.col("distance_m") < 2.3).alias("beside"), F.count("*").alias("n")).collect()
+    assert len(met) == 1600 and sum(r.n for r in met) < 100 * 1600
+    assert {r.beside for r in met} == {3, 4, 5}
+
+
 def test_late_trips_correct_quiet_stretches(spark):
     from spokewise.streaming import jobs as sj
     folder, schema = run_folder(spark, "test-quiet"), "start_station_id string, started_at timestamp_ntz"
