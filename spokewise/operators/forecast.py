@@ -5,16 +5,17 @@ mixes four plain estimates, each of which spreads the trips expected in the whol
 network: by the counts of the month before, by all earlier counts, and by a station's
 share (of the last month or of all months) times the hour's share of the day. How much
 each one counts is fitted on up to a year of earlier months, each forecast from the
-months before it. Trips are counted once; all else works on a row per station, month
-and hour.
+months before it. Trips are counted once per station, month and hour. The counts of a
+station then become one row, from which each estimate follows without another grouping.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokewise.operators.joins import bounded_broadcast, materialize
@@ -24,6 +25,8 @@ FITTED_MONTHS = 12
 ESTIMATES = ("by_last", "by_all", "by_all_share", "by_last_share")
 #: Pulls the fitted weights to an equal mix when there is little to fit them on.
 RIDGE = 1e-3
+#: Counts that one task turns into rows of stations, so that its memory stays the same with more stations.
+COUNTS_PER_TASK = 500_000
 
 
 def month_number(day: date | Column) -> int | Column:
@@ -63,48 +66,80 @@ def demand_forecast(matched: DataFrame, keys: DataFrame, month: date) -> DataFra
     target = month_number(month)
     counts = materialize(matched.where(F.col("ts") < F.lit(month)).groupBy(
         "short_name", month_number(F.col("ts")).alias("month"), F.hour("ts").alias("hour")).agg(F.count("*").alias("n")))
-    totals = {row.month: row.n for row in counts.groupBy("month").agg(F.sum("n").alias("n")).collect()}
-    grid = keys.select("short_name", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("start_hour"))
-    if not totals:
-        return grid.withColumn("expected_trips", F.lit(0.0))
-    fitted = range(max(min(totals) + 1, target - FITTED_MONTHS), target)
-    estimates = materialize(_estimates(counts, {m: network_total(totals, m) for m in (*fitted, target)}))
-    expected = sum(F.col(name) * weight for name, weight in zip(ESTIMATES, _weights(estimates.where(F.col("month") < target)), strict=True))
-    found = estimates.where(F.col("month") == target).select("short_name", "start_hour", F.greatest(expected, F.lit(0.0)).alias("found"))
-    return grid.join(found, ["short_name", "start_hour"], "left").select(
-        "short_name", "start_hour", F.coalesce("found", F.lit(0.0)).alias("expected_trips"))
-
-
-def _estimates(counts: DataFrame, expected: dict[int, float]) -> DataFrame:
-    """The four estimates and the true count ``n`` per station, month of ``expected`` and hour."""
-    months = F.array(*[F.lit(m) for m in expected])
-    seen = counts.select("short_name", "hour", "n", F.col("month").alias("of"), F.explode(
-        F.filter(months, lambda m: m >= F.col("month"))).alias("month"))
-    by_hour = seen.groupBy("short_name", "month", "hour").agg(
-        F.sum(F.when(F.col("of") == F.col("month"), F.col("n")).otherwise(0)).alias("n"),
-        F.sum(F.when(F.col("of") == F.col("month") - 1, F.col("n")).otherwise(0)).alias("last"),
-        F.sum(F.when(F.col("of") < F.col("month"), F.col("n")).otherwise(0)).alias("past"))
-    # One row per month: 24 hour totals, so always small.
-    in_all = by_hour.groupBy("month", "hour").agg(F.sum("last").alias("last"), F.sum("past").alias("past")).groupBy("month").agg(
-        F.sum("last").alias("all_last"), F.sum("past").alias("all_past"),
-        F.map_from_entries(F.collect_list(F.struct("hour", "past"))).alias("hours"))
-    stations = by_hour.groupBy("short_name", "month").agg(
-        F.sum("last").alias("own_last"), F.sum("past").alias("own_past"),
-        F.map_from_entries(F.collect_list(F.struct("hour", F.struct("n", "last", "past")))).alias("own"))
-    total = F.element_at(F.create_map(*[F.lit(x) for pair in expected.items() for x in pair]), F.col("month"))
-
-    def of(part: Column, whole: str) -> Column:
+    # 24 rows per month, so always small.
+    network = counts.groupBy("month", "hour").agg(F.sum("n").alias("n"), F.count("*").alias("counts")).collect()
+    if not network:
+        return keys.select("short_name", F.explode(_hours()).alias("start_hour")).withColumn("expected_trips", F.lit(0.0))
+    fitted = range(max(min(row.month for row in network) + 1, target - FITTED_MONTHS), target)
+    months = range(fitted.start - 1, target + 2)
+    tasks = 1 + sum(row.counts for row in network) // COUNTS_PER_TASK
+    stations = materialize(_earlier_trips(counts.repartition(tasks, "short_name"), months))
+    known = _estimates(stations, _network(network, [*fitted, target], months)).where(F.col("month") < target)
+    expected = sum(F.col(name) * weight for name, weight in zip(ESTIMATES, _weights(known), strict=True))
+    coming = _estimates(keys.select("short_name").join(stations, "short_name", "left"), _network(network, [target], months))
+    return coming.select("short_name", "start_hour", F.greatest(expected, F.lit(0.0)).alias("expected_trips"))
+
+
+def _hours() -> Column:
+    return F.sequence(F.lit(0), F.lit(23))
+
+
+def _earlier_trips(counts: DataFrame, months: range) -> DataFrame:
+    """A row per station: its trips before each of ``months``, in all (``own``) and by hour (``hours``).
+
+    ``counts`` are partitioned by station, so no task groups more than its own partition.
+    """
+    names = [f"before_{m}" for m in months]
+    by_hour = counts.groupBy("short_name", "hour").agg(*[
+        F.sum(F.when(F.col("month") < m, F.col("n")).otherwise(0)).alias(name) for m, name in zip(months, names, strict=True)])
+    return by_hour.groupBy("short_name").agg(
+        F.array(*[F.sum(name) for name in names]).alias("own"),
+        F.map_from_entries(F.collect_list(F.struct("hour", F.array(*names)))).alias("hours"))
+
+
+def _network(counts: list[Row], wanted: list[int], months: range) -> Column:
+    """An array with what the whole network says about each month of ``wanted``.
+
+    ``at`` is the month's place in ``months``; ``hour_share`` is of all earlier trips.
+    """
+    totals: Counter[int] = Counter()
+    for row in counts:
+        totals[row.month] += row.n
+    found = []
+    for month in wanted:
+        past: Counter[int] = Counter()
+        for row in counts:
+            if row.month < month:
+                past[row.hour] += row.n
+        found.append(F.struct(
+            F.lit(month).alias("month"), F.lit(months.index(month)).alias("at"),
+            F.lit(float(network_total(totals, month))).alias("total"),
+            F.lit(totals[month - 1]).cast("long").alias("last"), F.lit(past.total()).cast("long").alias("past"),
+            F.array(*[F.lit(past[hour] / max(1, past.total())) for hour in range(24)]).alias("hour_share")))
+    return F.array(*found)
+
+
+def _estimates(stations: DataFrame, network: Column) -> DataFrame:
+    """The four estimates and the true count ``n`` per station, month of ``network`` and hour."""
+    rows = stations.withColumn("of", F.explode(network)).withColumn("start_hour", F.explode(_hours()))
+    here = F.try_element_at("hours", F.col("start_hour"))
+
+    def before(trips: Column, later: int = 0) -> Column:
+        return F.coalesce(F.get(trips, F.col("of.at") + later), F.lit(0))
+
+    def share(part: Column, whole: str) -> Column:
         return F.coalesce(F.try_divide(part, F.col(whole)), F.lit(0.0))
 
-    rows = stations.join(F.broadcast(in_all), "month").withColumn("start_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    here = F.try_element_at("own", F.col("start_hour"))
-    hour_share = of(F.coalesce(F.try_element_at("hours", F.col("start_hour")), F.lit(0)), "all_past")
+    def last(trips: Column) -> Column:
+        return before(trips) - before(trips, -1)
+
+    total, hour_share = F.col("of.total"), F.get("of.hour_share", F.col("start_hour"))
     return rows.select(
-        "short_name", "month", "start_hour", F.coalesce(here["n"], F.lit(0)).alias("n"),
-        (total * of(F.coalesce(here["last"], F.lit(0)), "all_last")).alias("by_last"),
-        (total * of(F.coalesce(here["past"], F.lit(0)), "all_past")).alias("by_all"),
-        (total * of(F.col("own_past"), "all_past") * hour_share).alias("by_all_share"),
-        (total * of(F.col("own_last"), "all_last") * hour_share).alias("by_last_share"))
+        "short_name", "of.month", "start_hour", (before(here, 1) - before(here)).alias("n"),
+        (total * share(last(here), "of.last")).alias("by_last"),
+        (total * share(before(here), "of.past")).alias("by_all"),
+        (total * share(before(F.col("own")), "of.past") * hour_share).alias("by_all_share"),
+        (total * share(last(F.col("own")), "of.last") * hour_share).alias("by_last_share"))
 
 
 def _weights(known: DataFrame) -> list[float]:

@@ -55,6 +55,24 @@ def test_later_trips_do_not_change_the_forecast(spark):
     assert fc.forecast_errors(nothing, spark.createDataFrame([], TRIP), date(2022, 7, 1)).count() == 0
 
 
+def test_fitting_more_months_keeps_no_more_rows(spark, monkeypatch):
+    kept = []
+
+    def materialize(df):
+        kept.append(df.count())
+        return df
+
+    monkeypatch.setattr(fc, "materialize", materialize)
+    monkeypatch.setattr(fc, "COUNTS_PER_TASK", 7, raising=False)
+    names = [f"S{i}" for i in range(20)]
+    trips = [(name, datetime(2022, month, 3, 8)) for name in names for month in range(1, 12)]
+    keys = spark.createDataFrame([(name,) for name in names], "short_name string")
+    forecast = fc.demand_forecast(spark.createDataFrame(trips, TRIP), keys, date(2022, 12, 1))
+    assert forecast.agg(F.sum("expected_trips")).first()[0] == pytest.approx(20, rel=0.1)
+    # A row for each count, then one for each station.
+    assert kept == [len(trips), len(names)]
+
+
 def _check_types(profile, found, groups):
     counts = defaultdict(lambda: np.zeros(24))
     for row in profile.collect():
