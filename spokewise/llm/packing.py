@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.token_files import encode, new_state
+from spokewise.llm.token_files import encode_all, new_state
 from spokewise.operators.ordering import with_position
 from spokewise.session import checkpoint_root
 
@@ -207,8 +207,8 @@ def cut(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int = 0, id
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for row, text in enumerate(batch.column("text")):
-                ids = encode(text.as_py(), shared.value) + end
+            for row, coded in enumerate(encode_all(batch.column("text"), shared.value)):
+                ids = coded + end
                 total = len(ids) // 4
                 ends = range((total - 1) % capacity + 1, total + 1, capacity)
                 for piece, stop in enumerate(ends):

@@ -25,11 +25,12 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +48,13 @@ COUNTER_BITS = 21
 #: kept. Other white space than these four kinds is left to the tokenizer.
 PIECES = re.compile(r"[ \t\n\r]*(?:[^\W\d_]++(?=[.,;:!?])|[^ \t\n\r]+)|[ \t\n\r]+")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
+#: Text without any of this can be cut before each space: every space starts a word.
+#: The second part is what `OTHER_SPACE` finds, in the syntax of Arrow's expressions.
+LOOSE_SPACE = (r" (?:[ \t\n\r]|$)|[\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+               r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 PIECES_AT_ONCE = 1_000
+#: Text whose distinct words are looked up together.
+BYTES_AT_ONCE = 16_000_000
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<{id}>, doc_ends array<long>, n_tokens long, base long, "
                 "rules binary, lengths binary, symbols binary")
 
@@ -100,6 +107,18 @@ def decode(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: in
     first, last = np.searchsorted(ends, [start, stop - 1], side="right")
     skipped = start - (int(ends[first - 1]) if first else 0)
     out = symbols[first:last + 1].astype(np.int64)
+    if len(out) > 2 * len(rules) > 0:
+        # Expand each rule once and copy it to where it is used; tokens stand for themselves.
+        table = np.r_[np.arange(base), expand(np.arange(base, base + len(rules)), rules, base)].astype("<u4")
+        sizes = np.r_[np.ones(base, np.int64), lengths]
+        count = sizes[out]
+        begins = (np.cumsum(sizes) - sizes)[out] - (np.cumsum(count) - count)
+        return table[np.repeat(begins, count) + np.arange(count.sum())][skipped:skipped + stop - start]
+    return expand(out, rules, base)[skipped:skipped + stop - start].astype("<u4")
+
+
+def expand(out: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
+    """Replace symbols by the pairs behind them until only tokens are left."""
     while (pair := out >= base).any():
         place = np.cumsum(1 + pair) - 1 - pair
         longer = np.empty(len(out) + int(pair.sum()), np.int64)
@@ -107,7 +126,7 @@ def decode(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: in
         both = rules[out[pair] - base].astype(np.int64)
         longer[place[pair]], longer[place[pair] + 1] = both[:, 0], both[:, 1]
         out = longer
-    return out[skipped:skipped + stop - start].astype("<u4")
+    return out
 
 
 def new_state(tokenizer_json: str) -> SimpleNamespace:
@@ -140,14 +159,15 @@ def encode_pieces(found: list[str], state: SimpleNamespace) -> dict[str, bytes]:
     Pieces that start with white space are tokenized in one go, and the ids are
     told apart by the bytes they stand for; this is much faster than one by one.
     """
-    def ids(text: str) -> np.ndarray:
-        return np.array(state.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in state.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     joined = [piece for piece in found if piece[0] in " \t\n\r" and not piece.isspace()]
-    coded = {piece: ids(piece).tobytes() for piece in set(found).difference(joined)}
+    alone = list(set(found).difference(joined))
+    coded = {piece: tokens.tobytes() for piece, tokens in zip(alone, ids(alone), strict=True)}
     for start in range(0, len(joined), PIECES_AT_ONCE):
         part = joined[start:start + PIECES_AT_ONCE]
-        tokens = ids("".join(part))
+        tokens, = ids(["".join(part)])
         ends = np.searchsorted(np.cumsum(state.token_bytes[tokens]), np.cumsum([len(x.encode()) for x in part])) + 1
         data, ends = tokens.tobytes(), [0, *(4 * ends).tolist()]
         coded.update(zip(part, (data[a:b] for a, b in pairwise(ends)), strict=True))
@@ -165,6 +185,36 @@ def encode(text: str, state: SimpleNamespace) -> bytes:
     return b"".join([known[piece] for piece in found])
 
 
+def encode_all(texts: pa.Array, state: SimpleNamespace) -> Iterator[bytes]:
+    """What `encode` gives for each text. Of texts read together, each distinct word is encoded once."""
+    parts = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]):
+        yield from encode_words(texts[start:stop], state)
+
+
+def encode_words(texts: pa.Array, state: SimpleNamespace) -> Iterator[bytes]:
+    """`encode_all` for texts that fit in memory several times."""
+    if state.tokenizer is None:
+        start_tokenizer(state)
+    loose = pc.match_substring_regex(texts, LOOSE_SPACE) if state.cuts else pa.array([True] * len(texts), pa.bool_())
+    words = pc.split_pattern(pc.if_else(loose, "", texts), " ")
+    later = pc.list_slice(words, 1)  # those after a space
+    coded = later.flatten().dictionary_encode()
+    distinct = coded.dictionary
+    joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(distinct)], distinct), " ")[0].as_py()
+    tokens = np.frombuffer(encode(f" {joined}" if joined else "", state), "<u4")
+    sizes = pc.binary_length(distinct).to_numpy().astype(np.int64) + 1
+    ends = np.searchsorted(np.cumsum(state.token_bytes[tokens]), np.cumsum(sizes)) + 1
+    ids = pa.Array.from_buffers(pa.large_binary(), len(sizes), [
+        None, pa.py_buffer(4 * np.r_[0, ends].astype(np.int64)), pa.py_buffer(tokens)]).take(coded.indices)
+    offsets = np.frombuffer(ids.buffers()[1], np.int64)[later.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+    data = memoryview(ids.buffers()[2] or b"")
+    firsts = [PIECES.findall(word) for word in pc.list_element(words, 0).to_pylist()]
+    known = recall(state.known, list(chain.from_iterable(firsts)), lambda new: encode_pieces(new, state))
+    for text, whole, first, (a, b) in zip(texts, loose.to_pylist(), firsts, pairwise(offsets), strict=True):
+        yield encode(text.as_py(), state) if whole else b"".join([*[known[piece] for piece in first], data[a:b]])
+
+
 def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0, id_col: str = "doc_id",
           text_col: str = "text", block_tokens: int = BLOCK_TOKENS) -> None:
     """Tokenize ``docs`` and write the blocks to the new folder ``path``."""
@@ -182,9 +232,9 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0, id_c
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, coded, size, number = [], [], 0, 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+            for doc_id, found in zip(batch.column("doc_id"), encode_all(batch.column("text"), shared.value), strict=True):
                 ids.append(doc_id)
-                coded.append(encode(text.as_py(), shared.value) + end)
+                coded.append(found + end)
                 size += len(coded[-1]) // 4
                 if size >= block_tokens:
                     yield block(ids, coded, number)

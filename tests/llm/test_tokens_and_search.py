@@ -8,6 +8,7 @@ from itertools import pairwise, product
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -136,6 +137,34 @@ def test_pieces_of_text_give_the_same_ids():
     same()
 
 
+def test_texts_together_give_the_same_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        state = token_files.new_state(file.read())
+    library = Tokenizer.from_str(state.json)
+    monkeypatch.setattr(token_files, "BYTES_AT_ONCE", 40)
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.text(st.sampled_from("ab'ss1    \n\t\r\xa0\x1c\x85\u2003.,é東🎉"), max_size=20), max_size=8), st.booleans())
+    def same(texts, cuts):
+        state.cuts = cuts
+        got = [np.frombuffer(x, "<u4").tolist() for x in token_files.encode_all(pa.array(texts, pa.string()), state)]
+        assert got == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+    same()
+
+
+def test_repeated_words_are_encoded_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        state = token_files.new_state(file.read())
+    seen, encode = [], token_files.encode
+    monkeypatch.setattr(token_files, "encode", lambda text, state: seen.append(len(text)) or encode(text, state))
+    texts = ["the same few words, again and again" + " and again" * 500] * 20
+    assert len({bytes(x) for x in token_files.encode_all(pa.array(texts), state)}) == 1
+    assert sum(seen) < 200
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "LEAF_ROWS", 8)
     monkeypatch.setattr(topk, "SHARD_ROWS", 40)
